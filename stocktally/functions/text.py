@@ -59,5 +59,5 @@ def parse_iso_date(stripped: str | Column) -> Column:
     """Text of the form yyyy-mm-dd to a date; null for any other text or an invalid day."""
     s = col(stripped)
     return F.when(
-        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd"))
+        s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")
     )

@@ -101,3 +101,156 @@ SELECT
     (SELECT count(*) FROM reconciliation)::BIGINT AS skus_reconciled,
     (SELECT count(*) FROM reconciliation WHERE reconciliation_status <> 'MATCHED')::BIGINT AS exceptions_found,
     (SELECT coalesce(sum(sales_value), 0) FROM reconciliation)::DECIMAL(38, 2) AS total_sales_value;
+-- name: status_transitions
+SELECT from_status, to_status, count(*)::BIGINT AS transitions, count(DISTINCT sku)::BIGINT AS skus
+FROM (SELECT sku, lag(reconciliation_status) OVER (PARTITION BY sku ORDER BY business_date) AS from_status,
+          reconciliation_status AS to_status FROM reconciliation)
+WHERE from_status IS NOT NULL GROUP BY ALL;
+-- name: chronic_exception_skus
+SELECT sku, count(*)::BIGINT AS days_seen,
+    count(*) FILTER (WHERE reconciliation_status <> 'MATCHED')::BIGINT AS exception_days,
+    (SELECT r2.reconciliation_status FROM reconciliation r2 WHERE r2.sku = r.sku AND r2.reconciliation_status <> 'MATCHED'
+     GROUP BY r2.reconciliation_status ORDER BY count(*) DESC, r2.reconciliation_status LIMIT 1) AS top_status,
+    sum(abs(system_variance))::BIGINT AS total_abs_system_variance
+FROM reconciliation r GROUP BY sku
+HAVING count(*) FILTER (WHERE reconciliation_status <> 'MATCHED') >= 5;
+-- name: sku_exception_streaks
+SELECT sku, min(business_date) AS streak_start, max(business_date) AS streak_end, count(*)::BIGINT AS days,
+    list_sort(list(DISTINCT reconciliation_status)) AS statuses
+FROM (
+    SELECT e.sku, e.business_date, e.reconciliation_status,
+        d.day_index - row_number() OVER (PARTITION BY e.sku ORDER BY d.day_index) AS run
+    FROM reconciliation e
+    JOIN (SELECT business_date, row_number() OVER (ORDER BY business_date) AS day_index
+          FROM day_decisions WHERE violation_count = 0) d ON d.business_date = e.business_date
+    WHERE e.reconciliation_status <> 'MATCHED')
+GROUP BY sku, run;
+-- name: stock_continuity_breaks
+SELECT t.business_date, t.sku, p.system_closing_stock AS previous_closing, t.opening_stock,
+    t.opening_stock - p.system_closing_stock AS gap
+FROM staged_inventory t JOIN staged_inventory p ON p.sku = t.sku AND p.business_date = t.business_date - 1
+WHERE t.opening_stock <> p.system_closing_stock;
+-- name: stock_roll_forward
+SELECT business_date, sku,
+    first_value(opening_stock) OVER w + sum(received_qty - sold_qty + posted_adjustment_qty) OVER w AS projected_closing,
+    system_closing_stock,
+    system_closing_stock - (first_value(opening_stock) OVER w
+        + sum(received_qty - sold_qty + posted_adjustment_qty) OVER w) AS drift
+FROM reconciliation WHERE in_inventory
+WINDOW w AS (PARTITION BY sku ORDER BY business_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW);
+-- name: unrecognised_flag_values
+SELECT column_name, value, count(*)::BIGINT AS records, count(DISTINCT business_date)::BIGINT AS business_dates
+FROM (
+    SELECT 'status' AS column_name, trim(o.status, $WS) AS value, c.business_date
+    FROM order_lines o JOIN current_files c ON c.file_id = o.file_id
+    UNION ALL
+    SELECT 'channel', trim(o.channel, $WS), c.business_date
+    FROM order_lines o JOIN current_files c ON c.file_id = o.file_id
+    UNION ALL
+    SELECT 'posted_to_erp', trim(j.posted_to_erp, $WS), c.business_date
+    FROM stock_adjustments j JOIN current_files c ON c.file_id = j.file_id)
+WHERE value IS NOT NULL AND value <> ''
+    AND NOT (column_name = 'status' AND value IN ('Completed', 'Cancelled'))
+    AND NOT (column_name = 'channel' AND value IN ('Online', 'Retail', 'Wholesale'))
+    AND NOT (column_name = 'posted_to_erp' AND value IN ('Yes', 'No'))
+GROUP BY ALL;
+-- name: cross_file_duplicate_orders
+SELECT order_id, count(DISTINCT business_date)::BIGINT AS days, min(business_date) AS first_date,
+    max(business_date) AS last_date, count(*)::BIGINT AS records,
+    count(DISTINCT (order_id, order_date, sku, product_name, quantity_sold, unit_price, channel, status)) = 1
+        AND count(*) = count(order_date) AND count(*) = count(sku) AND count(*) = count(product_name)
+        AND count(*) = count(quantity_sold) AND count(*) = count(unit_price)
+        AND count(*) = count(channel) AND count(*) = count(status) AS identical
+FROM (
+    SELECT c.business_date, trim(o.order_id, $WS) AS order_id, trim(o.order_date, $WS) AS order_date,
+        trim(o.sku, $WS) AS sku, trim(o.product_name, $WS) AS product_name,
+        trim(o.quantity_sold, $WS) AS quantity_sold, trim(o.unit_price, $WS) AS unit_price,
+        trim(o.channel, $WS) AS channel, trim(o.status, $WS) AS status
+    FROM order_lines o JOIN current_files c ON c.file_id = o.file_id)
+WHERE order_id IS NOT NULL AND order_id <> ''
+GROUP BY order_id HAVING count(DISTINCT business_date) >= 2;
+-- name: late_order_lines
+SELECT business_date,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        THEN (business_date - try_strptime(order_date, '%Y-%m-%d')::DATE)::INTEGER END AS lag_days,
+    count(*)::BIGINT AS lines,
+    coalesce(sum(quantity_sold) FILTER (WHERE status = 'Completed'), 0)::BIGINT AS completed_qty
+FROM staged_sales GROUP BY ALL;
+-- name: adjustment_reason_summary
+SELECT reason, CASE posted_to_erp WHEN 'Yes' THEN 'posted' WHEN 'No' THEN 'unposted' ELSE 'other' END AS posting,
+    count(*)::BIGINT AS adjustments, sum(adjustment_qty)::BIGINT AS net_qty, sum(abs(adjustment_qty))::BIGINT AS abs_qty,
+    count(DISTINCT sku)::BIGINT AS skus
+FROM staged_adjustments GROUP BY ALL;
+-- name: completed_sales_by_channel
+SELECT business_date, channel, count(*)::BIGINT AS lines, sum(quantity_sold)::BIGINT AS units,
+    round(sum(quantity_sold * unit_price), 2)::DECIMAL(38, 2) AS sales_value
+FROM staged_sales WHERE status = 'Completed' GROUP BY ALL;
+-- name: dropped_adjustment_skus
+SELECT a.business_date, a.sku, count(*)::BIGINT AS adjustments, sum(adjustment_qty)::BIGINT AS net_qty,
+    coalesce(sum(adjustment_qty) FILTER (WHERE posted_to_erp = 'Yes'), 0)::BIGINT AS posted_qty,
+    coalesce(sum(adjustment_qty) FILTER (WHERE posted_to_erp = 'No'), 0)::BIGINT AS unposted_qty
+FROM staged_adjustments a
+WHERE NOT EXISTS (SELECT 1 FROM universe u WHERE u.business_date = a.business_date AND u.sku = a.sku)
+GROUP BY ALL;
+-- name: ignored_adjustment_flags
+SELECT a.business_date, a.sku, count(*)::BIGINT AS adjustments, sum(adjustment_qty)::BIGINT AS ignored_qty,
+    list_sort(list(DISTINCT posted_to_erp)) AS flags,
+    EXISTS (SELECT 1 FROM universe u WHERE u.business_date = a.business_date AND u.sku = a.sku) AS in_universe
+FROM staged_adjustments a WHERE posted_to_erp NOT IN ('Yes', 'No') GROUP BY ALL;
+-- name: product_name_conflicts
+SELECT n.sku, n.names, s.snapshot_name, g.greatest_sales_name,
+    coalesce(s.snapshot_name, g.greatest_sales_name) AS reported_name
+FROM (SELECT sku, count(DISTINCT product_name)::BIGINT AS names
+      FROM (SELECT sku, product_name FROM staged_sales UNION ALL SELECT sku, product_name FROM staged_inventory)
+      GROUP BY sku HAVING count(DISTINCT product_name) >= 2) n
+LEFT JOIN (SELECT sku, max(product_name) AS snapshot_name FROM staged_inventory i
+           WHERE business_date = (SELECT max(business_date) FROM staged_inventory i2 WHERE i2.sku = i.sku)
+           GROUP BY sku) s ON s.sku = n.sku
+LEFT JOIN (SELECT sku, max(product_name) AS greatest_sales_name FROM staged_sales WHERE status = 'Completed'
+           GROUP BY sku) g ON g.sku = n.sku;
+-- name: extract_arrival_delays
+SELECT source, feed, business_date, min(arrived_at) AS first_arrival,
+    arg_max(arrived_at, revision) AS last_arrival, count(*)::BIGINT AS revisions,
+    epoch_us(min(arrived_at) - (business_date + 1)::TIMESTAMP) / 3600000000.0 AS hours_after_day_end,
+    epoch_us(arg_max(arrived_at, revision) - min(arrived_at)) / 3600000000.0 AS correction_hours
+FROM extract_files GROUP BY source, feed, business_date;
+-- name: feed_delivery_quality
+SELECT feed, count(*)::BIGINT AS slots, sum(files)::BIGINT AS files, sum(faulty_first)::BIGINT AS faulty_first,
+    count(*) FILTER (WHERE NOT current_faulty AND earlier_faulty)::BIGINT AS corrected,
+    count(*) FILTER (WHERE current_faulty)::BIGINT AS uncorrected,
+    count(*) FILTER (WHERE first_arrival > (business_date + 1)::TIMESTAMP + INTERVAL 24 HOUR)::BIGINT AS late
+FROM (
+    SELECT f.feed, f.source, f.business_date, count(*) AS files,
+        count(*) FILTER (WHERE f.revision = 1 AND v.n > 0) AS faulty_first,
+        bool_or(f.is_current AND coalesce(v.n, 0) > 0) AS current_faulty,
+        bool_or(NOT f.is_current AND coalesce(v.n, 0) > 0) AS earlier_faulty,
+        min(f.arrived_at) AS first_arrival
+    FROM file_checks f LEFT JOIN (SELECT file_id, count(*) AS n FROM all_violations GROUP BY file_id) v
+        ON v.file_id = f.file_id
+    GROUP BY ALL)
+GROUP BY feed;
+-- name: redelivery_changes
+WITH pairs AS (
+    SELECT file_id, lag(file_id) OVER w AS previous_file_id, revision, header, lag(header) OVER w AS previous_header
+    FROM extract_files WINDOW w AS (PARTITION BY source, feed, business_date ORDER BY revision, file_id)
+),
+recs AS (
+    SELECT file_id, [trim(order_id, $WS), trim(order_date, $WS), trim(sku, $WS), trim(product_name, $WS),
+        trim(quantity_sold, $WS), trim(unit_price, $WS), trim(channel, $WS), trim(status, $WS)] AS v FROM order_lines
+    UNION ALL
+    SELECT file_id, [trim(snapshot_date, $WS), trim(sku, $WS), trim(product_name, $WS), trim(opening_stock, $WS),
+        trim(received_qty, $WS), trim(system_closing_stock, $WS), trim(warehouse_count, $WS)] FROM stock_snapshots
+    UNION ALL
+    SELECT file_id, [trim(adjustment_id, $WS), trim(adjustment_date, $WS), trim(sku, $WS), trim(adjustment_qty, $WS),
+        trim(reason, $WS), trim(posted_to_erp, $WS)] FROM stock_adjustments
+),
+counts AS (SELECT file_id, v, count(*) AS n FROM recs GROUP BY ALL)
+SELECT p.file_id, p.previous_file_id,
+    (SELECT count(*) FROM recs r WHERE r.file_id = p.previous_file_id)::BIGINT AS old_records,
+    (SELECT count(*) FROM recs r WHERE r.file_id = p.file_id)::BIGINT AS new_records,
+    coalesce((SELECT sum(greatest(a.n - coalesce((SELECT b.n FROM counts b WHERE b.file_id = p.previous_file_id
+        AND b.v IS NOT DISTINCT FROM a.v), 0), 0)) FROM counts a WHERE a.file_id = p.file_id), 0)::BIGINT AS records_added,
+    coalesce((SELECT sum(greatest(a.n - coalesce((SELECT b.n FROM counts b WHERE b.file_id = p.file_id
+        AND b.v IS NOT DISTINCT FROM a.v), 0), 0)) FROM counts a WHERE a.file_id = p.previous_file_id), 0)::BIGINT AS records_removed,
+    p.header IS DISTINCT FROM p.previous_header AS header_changed
+FROM pairs p WHERE p.revision > 1 AND p.previous_file_id IS NOT NULL;

@@ -32,7 +32,11 @@ def statement(query_sql: str) -> str:
     body = "\n".join(
         line for line in shared_definitions().splitlines() if not line.lstrip().startswith("--")
     )
-    return "WITH\n" + body.strip() + "\n" + query_sql.strip() + "\n"
+    query_sql = query_sql.replace("$WS", _WS_EXPR).strip()
+    if query_sql.upper().startswith("WITH "):
+        # The job's own named subqueries follow the shared ones.
+        return "WITH\n" + body.strip() + ",\n" + query_sql[5:] + "\n"
+    return "WITH\n" + body.strip() + "\n" + query_sql + "\n"
 
 
 def named_statements() -> dict[str, str]:

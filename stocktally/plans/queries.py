@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktally.contracts import ADJUSTMENTS, INVENTORY, SALES
+from stocktally.operators import delivery as dl
+from stocktally.operators import history as hs
+from stocktally.operators import movement_reports as mr
 from stocktally.operators import movements as mv
 from stocktally.operators import reports as rp
 from stocktally.operators import validation as vd
 from stocktally.operators.acceptance import load_counts as _load_counts
+from stocktally.operators.staging import current_stripped, staged
 from stocktally.plans.context import Reconciliation
 from stocktally.sources.landing import load_landing, load_status_owners
 
@@ -208,3 +213,86 @@ def daily_status_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_status_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rp.weekly_status_rollup(_ctx(spark, folder).rows)
+
+
+# --- across days ---------------------------------------------------------------
+
+
+def sku_exception_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return hs.sku_exception_streaks(ctx.days, ctx.rows)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.status_transitions(_ctx(spark, folder).rows)
+
+
+def chronic_exception_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.chronic_exception_skus(_ctx(spark, folder).rows)
+
+
+def stock_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return hs.stock_continuity_breaks(ctx.days, ctx.inventory)
+
+
+def stock_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.stock_roll_forward(_ctx(spark, folder).rows)
+
+
+# --- records and deliveries ------------------------------------------------------
+
+
+def unrecognised_flag_values(spark: SparkSession, folder: str) -> DataFrame:
+    v = _ctx(spark, folder).validated
+    return mr.unrecognised_flag_values(current_stripped(v, SALES), current_stripped(v, ADJUSTMENTS))
+
+
+def cross_file_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return mr.cross_file_duplicate_orders(current_stripped(_ctx(spark, folder).validated, SALES))
+
+
+def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return mr.late_order_lines(_ctx(spark, folder).sales)
+
+
+def adjustment_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return mr.adjustment_reason_summary(_ctx(spark, folder).adjustments)
+
+
+def completed_sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return mr.completed_sales_by_channel(_ctx(spark, folder).sales)
+
+
+def dropped_adjustment_skus(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return mr.dropped_adjustment_skus(ctx.adjustments, ctx.rows)
+
+
+def ignored_adjustment_flags(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return mr.ignored_adjustment_flags(ctx.adjustments, ctx.rows)
+
+
+def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return mr.product_name_conflicts(ctx.sales, ctx.inventory)
+
+
+def exceptions_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return mr.exceptions_by_feed(
+        ctx.rows, staged(ctx.validated, SALES, lineage=True), staged(ctx.validated, INVENTORY, lineage=True)
+    )
+
+
+def extract_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.extract_arrival_delays(load_landing(spark, folder).files)
+
+
+def feed_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.feed_delivery_quality(_ctx(spark, folder).files)
+
+
+def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.redelivery_changes(load_landing(spark, folder))
