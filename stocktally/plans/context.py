@@ -22,8 +22,26 @@ from stocktally.sources.landing import Landing, load_landing
 class Reconciliation:
     """Validation, staging and reconciliation of one set of landing tables."""
 
-    def __init__(self, landing: Landing):
+    def __init__(
+        self,
+        landing: Landing,
+        validated: Validated | None = None,
+        sales: DataFrame | None = None,
+        inventory: DataFrame | None = None,
+        adjustments: DataFrame | None = None,
+    ):
+        """``validated`` and the three staged tables may be given, for example when
+        they were already computed or written; otherwise they are derived lazily."""
         self.landing = landing
+        given = {
+            "validated": validated,
+            "sales": sales,
+            "inventory": inventory,
+            "adjustments": adjustments,
+        }
+        for name, value in given.items():
+            if value is not None:
+                self.__dict__[name] = value
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Reconciliation":

@@ -12,16 +12,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktally.contracts import ADJUSTMENTS, INVENTORY, SALES
+from stocktally.contracts import ADJUSTMENTS, BY_SOURCE, INVENTORY, SALES
+from stocktally.operators import by_day
 from stocktally.operators import delivery as dl
+from stocktally.operators import estimates as es
 from stocktally.operators import history as hs
 from stocktally.operators import movement_reports as mr
 from stocktally.operators import movements as mv
 from stocktally.operators import reports as rp
 from stocktally.operators import validation as vd
 from stocktally.operators.acceptance import load_counts as _load_counts
+from stocktally.operators.linking import connected_sku_groups, name_links
 from stocktally.operators.staging import current_stripped, staged
 from stocktally.plans.context import Reconciliation
+from stocktally.plans.daily_run import STEPS, Layout, run_daily, run_log
+from stocktally.plans.history_tables import (
+    merge_exception_history as merge_history,
+    read_exception_history,
+    read_latest_status,
+    upsert_latest_status,
+)
+from stocktally.session import new_work_dir
+from stocktally.sinks.reports import (
+    read_exceptions_csv,
+    read_summary_csv,
+    report_lines,
+    write_exceptions_csv,
+    write_summary_csv,
+)
+from stocktally.sinks.tables import read_days
 from stocktally.sources.landing import load_landing, load_status_owners
 
 
@@ -84,18 +103,18 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Stripped, typed sales records of accepted days (see also the daily job, which writes it)."""
-    return _ctx(spark, folder).sales
+    """Stage the sales extract of accepted days as a day-partitioned table; return it read back."""
+    return _staged_table(spark, folder, SALES.source)
 
 
 def stage_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Stripped, typed snapshot records of accepted days."""
-    return _ctx(spark, folder).inventory
+    """Stage the snapshot extract of accepted days as a day-partitioned table; return it read back."""
+    return _staged_table(spark, folder, INVENTORY.source)
 
 
 def stage_warehouse_adjustments(spark: SparkSession, folder: str) -> DataFrame:
-    """Stripped, typed adjustment records of accepted days."""
-    return _ctx(spark, folder).adjustments
+    """Stage the adjustment extract of accepted days as a day-partitioned table; return it read back."""
+    return _staged_table(spark, folder, ADJUSTMENTS.source)
 
 
 def filter_completed_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,3 +315,112 @@ def feed_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     return dl.redelivery_changes(load_landing(spark, folder))
+
+
+# --- jobs that publish files -----------------------------------------------------
+
+
+def daily_reconciliation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole daily job into a fresh folder and return its run log."""
+    return run_daily(spark, load_landing(spark, folder), new_work_dir(spark, "daily-run"))
+
+
+def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job, stopping it after each step in turn, restart it, and return the log.
+
+    Every restart continues in the same output folder, so the final log and files
+    are those a single uninterrupted run leaves.
+    """
+    landing = load_landing(spark, folder)
+    out = new_work_dir(spark, "resumed-run")
+    for step in STEPS:
+        run_daily(spark, landing, out, stop_after=step)
+    return run_daily(spark, landing, out)
+
+
+def _staged_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    out = new_work_dir(spark, "daily-run")
+    run_daily(spark, load_landing(spark, folder), out, stop_after="staged")
+    extract = BY_SOURCE[source]
+    return read_days(spark, Layout(out).staged(source), ["business_date", *extract.columns])
+
+
+def exceptions_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each accepted day's exception list as CSV in review order; return it read back."""
+    ctx = _ctx(spark, folder)
+    path = new_work_dir(spark, "exceptions-csv")
+    published = ctx.reconciliation
+    write_exceptions_csv(spark, rp.exceptions(published), ctx.validated.accepted_days(), path)
+    back = read_exceptions_csv(spark, path, published)
+    return back.select("position", *published.columns)
+
+
+def summary_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each accepted day's status summary as CSV; return it read back."""
+    summary = rp.status_summary(_ctx(spark, folder).rows)
+    path = new_work_dir(spark, "summary-csv")
+    write_summary_csv(summary, path)
+    return read_summary_csv(spark, path, summary)
+
+
+def summary_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted day's human-readable summary report as numbered lines."""
+    ctx = _ctx(spark, folder)
+    return report_lines(run_log(ctx), rp.status_summary(ctx.rows))
+
+
+# --- persistent tables -------------------------------------------------------------
+
+
+def merge_exception_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every accepted day into a fresh exception history table; return the history."""
+    ctx = _ctx(spark, folder)
+    history = new_work_dir(spark, "exception-history")
+    merge_history(history, ctx.reconciliation, ctx.validated.accepted_days())
+    return read_exception_history(spark, history)
+
+
+def upsert_sku_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every accepted day into a fresh latest-status table; return the table."""
+    table = new_work_dir(spark, "latest-status")
+    upsert_latest_status(spark, table, _ctx(spark, folder).reconciliation)
+    return read_latest_status(spark, table)
+
+
+# --- other grains, estimates and models ---------------------------------------------
+
+
+def reconcile_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile by each record's own calendar date instead of the delivery's business date."""
+    v = _ctx(spark, folder).validated
+    return by_day.reconcile_by_day(
+        staged(v, SALES, lineage=True), staged(v, INVENTORY, lineage=True), staged(v, ADJUSTMENTS, lineage=True)
+    )
+
+
+def approx_distinct_skus_sold(spark: SparkSession, folder: str) -> DataFrame:
+    return es.approx_distinct_skus_sold(mv.completed_sales(_ctx(spark, folder).sales))
+
+
+def approx_variance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return es.approx_variance_quantiles(_ctx(spark, folder).rows)
+
+
+def approx_top_selling_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return es.top_selling_skus(mv.sales_by_sku(mv.completed_sales(_ctx(spark, folder).sales)))
+
+
+def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return es.sku_demand_forecast(ctx.days, ctx.rows)
+
+
+def count_mismatch_risk(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = _ctx(spark, folder)
+    return es.count_mismatch_risk(ctx.days, ctx.rows)
+
+
+def product_name_sku_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs linked directly or through others by sharing a (lower-cased) product name."""
+    ctx = _ctx(spark, folder)
+    return connected_sku_groups(spark, name_links(ctx.sales, ctx.inventory))
