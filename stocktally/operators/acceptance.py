@@ -13,50 +13,16 @@ the per-file folding of record checks in :mod:`stocktally.operators.validation`.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.contracts import EXTRACTS, Extract
-from stocktally.functions.text import is_blank, strip
 from stocktally.operators.validation import file_table
+from stocktally.session import materialize as materialize_table
 from stocktally.sources.landing import Landing
 
 
-def cross_file_duplicates(landing: Landing, files: DataFrame) -> DataFrame:
-    """Per business date: records of current files whose key also occurs in another current
-    file of the same source and day (business_date, duplicate_records).
-
-    Two aggregations, first per (day, key, file) and then per (day, key), so
-    repeats of one key fold map-side before any shuffle.
-    """
-    parts = []
-    for e in EXTRACTS:
-        current = files.where(F.col("is_current") & (F.col("source") == e.source)).select(
-            "file_id", "business_date"
-        )
-        per_file = (
-            landing.records(e)
-            .where(~is_blank(e.key))
-            .select("file_id", strip(e.key).alias("record_key"))
-            .join(current, "file_id")
-            .groupBy("business_date", "record_key", "file_id")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        parts.append(
-            per_file.groupBy("business_date", "record_key")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
-            .where(F.col("files") > 1)
-            .select("business_date", "n")
-        )
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("business_date")
-        .agg(F.sum("n").alias("duplicate_records"))
-    )
-
-
 def missing_sources(files: DataFrame) -> DataFrame:
     """Per business date: how many (feed, source) extracts are missing and which sources.
 
@@ -74,19 +40,20 @@ def missing_sources(files: DataFrame) -> DataFrame:
     )
 
 
-def day_acceptance(landing: Landing, files: DataFrame | None = None) -> DataFrame:
-    """One row per business date in the file table:
-    business_date, accepted, violation_count, missing_sources, current_files."""
-    files = file_table(landing) if files is None else files
+def day_acceptance(files: DataFrame) -> DataFrame:
+    """One row per business date of the checked file table (see ``file_table``):
+    business_date, accepted, violation_count, missing_sources, current_files.
+
+    Reads only the file table, one row per delivered file.
+    """
     current = files.where("is_current").groupBy("business_date").agg(
         F.count(F.lit(1)).alias("current_files"),
         F.sum("violations").alias("file_violations"),
+        F.sum("cross_file_duplicates").alias("duplicate_records"),
     )
     days = files.select("business_date").distinct()
-    out = (
-        days.join(current, "business_date", "left")
-        .join(missing_sources(files), "business_date", "left")
-        .join(cross_file_duplicates(landing, files), "business_date", "left")
+    out = days.join(current, "business_date", "left").join(
+        missing_sources(files), "business_date", "left"
     )
     count = (
         F.coalesce("file_violations", F.lit(0))
@@ -126,9 +93,21 @@ class Validated:
         ).select("file_id", "business_date", "feed")
 
 
-def validate(landing: Landing) -> Validated:
+def validate(landing: Landing, materialize: bool = True) -> Validated:
+    """Check every delivered file and decide every day.
+
+    With ``materialize`` the file table and the day decisions, both small (one
+    row per file or per day), are written to the session's shared checkpoint
+    folder, so every job that starts from them reads the records for
+    validation once and survives the loss of an executor without redoing it.
+    """
     files = file_table(landing)
-    return Validated(landing, files, day_acceptance(landing, files))
+    if materialize:
+        files = materialize_table(files, "file-checks")
+    days = day_acceptance(files)
+    if materialize:
+        days = materialize_table(days, "day-checks")
+    return Validated(landing, files, days)
 
 
 def load_counts(validated: Validated) -> DataFrame:

@@ -149,38 +149,97 @@ def duplicate_keys(records: DataFrame, extract: Extract) -> DataFrame:
     )
 
 
-def record_stats(records: DataFrame, extract: Extract) -> DataFrame:
-    """Per file: records, bad values (blank or non-numeric) and records with a repeated key."""
-    per_file = records.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.size(value_problems(extract))).alias("bad_values"),
-    )
-    repeated = (
-        duplicate_keys(records, extract)
-        .groupBy("file_id")
-        .agg(F.sum("occurrences").alias("duplicate_records"))
+def problem_count(extract: Extract) -> Column:
+    """Number of blank or non-numeric required values of a record whose columns are already
+    stripped (0 for a clean record)."""
+    total = None
+    for c in extract.columns:
+        value = F.col(c)
+        bad = value.isNull() | (value == "")
+        if c in extract.numerics:
+            bad = bad | numeric_value(extract, c, value).isNull()
+        flag = bad.cast("int")
+        total = flag if total is None else total + flag
+    return total
+
+
+def stripped(records: DataFrame, extract: Extract) -> DataFrame:
+    """file_id, record_no and every required column stripped, each stripped once."""
+    return records.select("file_id", "record_no", *[strip(c).alias(c) for c in extract.columns])
+
+
+def key_counts(records: DataFrame, extract: Extract) -> DataFrame:
+    """Records folded per (file_id, stripped key): n records and their bad values.
+
+    The single pass over a record table that every per-file check starts from:
+    per-file record and bad-value counts, keys repeated within a file, and keys
+    repeated across files. Partial aggregation folds repeats of a key map-side.
+    """
+    return (
+        stripped(records, extract)
+        .groupBy("file_id", F.col(extract.key).alias("record_key"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(problem_count(extract)).alias("bad_values"))
     )
-    return per_file.join(repeated, "file_id", "left").select(
-        "file_id",
-        "records",
-        "bad_values",
-        F.coalesce("duplicate_records", F.lit(0)).alias("duplicate_records"),
+
+
+def record_stats(counts: DataFrame) -> DataFrame:
+    """Per file, from its key counts: records, bad values and records with a repeated key."""
+    repeated = (F.col("n") > 1) & F.col("record_key").isNotNull() & (F.col("record_key") != "")
+    return counts.groupBy("file_id").agg(
+        F.sum("n").alias("records"),
+        F.sum("bad_values").alias("bad_values"),
+        F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).alias("duplicate_records"),
     )
 
 
-def file_table(landing: Landing) -> DataFrame:
+def all_key_counts(landing: Landing) -> dict[str, DataFrame]:
+    return {e.source: key_counts(landing.records(e), e) for e in EXTRACTS}
+
+
+def cross_file_repeats(files: DataFrame, counts: dict[str, DataFrame]) -> DataFrame:
+    """Per current file: its records whose key also occurs in another current file of the same
+    source and business date (file_id, cross_file_duplicates).
+
+    Works on the per-(file, key) counts. The window per (source, day, key) holds
+    one row per current file carrying that key, so its size is bounded by the
+    number of files of one day, never by the number of records.
+    """
+    current = files.where("is_current").select("file_id", "source", "business_date")
+    # Only days with two or more current files of a source can repeat a key
+    # across files; with one feed that is none, and the window below is skipped.
+    shared = current.withColumn(
+        "_files", F.count(F.lit(1)).over(Window.partitionBy("source", "business_date"))
+    ).where(F.col("_files") > 1).drop("_files")
+    parts = []
+    for source, per_key in counts.items():
+        keyed = per_key.where(F.col("record_key").isNotNull() & (F.col("record_key") != "")).join(
+            shared.where(F.col("source") == source), "file_id"
+        )
+        holders = F.count(F.lit(1)).over(Window.partitionBy("source", "business_date", "record_key"))
+        parts.append(
+            keyed.withColumn("_holders", holders)
+            .where(F.col("_holders") > 1)
+            .groupBy("file_id")
+            .agg(F.sum("n").alias("cross_file_duplicates"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def file_table(landing: Landing, counts: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per delivered file with header checks, currency and record statistics.
 
     is_current marks the highest revision per source, feed and business date.
     violations counts every violation of the file: its missing columns, or, when
     the header is complete, its bad values and records with repeated keys.
+    cross_file_duplicates (current files only) counts its records whose key
+    also occurs in another current file of the same source and day.
     """
-    stats = reduce(
-        DataFrame.unionByName, [record_stats(landing.records(e), e) for e in EXTRACTS]
-    )
+    counts = all_key_counts(landing) if counts is None else counts
+    stats = reduce(DataFrame.unionByName, [record_stats(c) for c in counts.values()])
     files = header_checks(landing.files).withColumn("is_current", is_current_file())
     return (
         files.join(stats, "file_id", "left")
+        .join(cross_file_repeats(files, counts), "file_id", "left")
         .withColumn("records", F.coalesce("records", F.lit(0)))
         .withColumn(
             "violations",
@@ -188,6 +247,9 @@ def file_table(landing: Landing) -> DataFrame:
                 F.coalesce("bad_values", F.lit(0)) + F.coalesce("duplicate_records", F.lit(0))
             ),
         )
+        .withColumn(
+            "cross_file_duplicates", F.coalesce("cross_file_duplicates", F.lit(0)).cast("bigint")
+        )
     )
 
 

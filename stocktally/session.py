@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,3 +66,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage in one job (a reliable checkpoint computes its input twice)
+    and survives the loss of any executor. Meant for small, reused tables.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -42,11 +42,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session runs tasks at once.
+
+    A record table stored as one large Parquet row group is read by a single
+    task, and every per-record check before the first shuffle would run on one
+    core. Scans that already have enough splits, as any table of real size
+    does, are left alone, so this costs nothing at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_landing(spark: SparkSession, folder: str) -> Landing:
     """Read the four landing tables stored as Parquet under ``folder``."""
     return Landing(
         files=read_table(spark, folder, "extract_files"),
-        **{e.table: read_table(spark, folder, e.table) for e in EXTRACTS},
+        **{e.table: spread(read_table(spark, folder, e.table)) for e in EXTRACTS},
     )
 
 
