@@ -25,20 +25,30 @@ def typed_value(extract: Extract, column: str) -> Column:
     return s.alias(column)
 
 
-def staged(validated: Validated, extract: Extract, lineage: bool = False) -> DataFrame:
-    """The staged table of ``extract``: business_date plus its typed columns.
+def stage_records(
+    records: DataFrame, files: DataFrame, extract: Extract, lineage: bool = False
+) -> DataFrame:
+    """Typed records of the chosen ``files`` (file_id, business_date, feed).
 
     With ``lineage`` the file_id, record_no and feed of each record are kept too.
-    Rejected days contribute nothing.
     """
-    files = validated.accepted_files(extract)
-    records = validated.landing.records(extract).join(files, "file_id")
+    chosen = records.join(files.select("file_id", "business_date", "feed"), "file_id")
     extra = ["file_id", "record_no", "feed"] if lineage else []
-    return records.select(
+    return chosen.select(
         "business_date", *[typed_value(extract, c) for c in extract.columns], *extra
     )
 
 
+def staged(validated: Validated, extract: Extract, lineage: bool = False) -> DataFrame:
+    """The staged table of ``extract``: business_date plus its typed columns.
+
+    Only current files of accepted days are staged; rejected days contribute nothing.
+    """
+    return stage_records(
+        validated.landing.records(extract), validated.accepted_files(extract), extract, lineage
+    )
+
+
 def staged_sales(validated: Validated, lineage: bool = False) -> DataFrame:
     return staged(validated, SALES, lineage)
 

@@ -26,6 +26,7 @@ from stocktally.operators.linking import connected_sku_groups, name_links
 from stocktally.operators.staging import current_stripped, staged
 from stocktally.plans.context import Reconciliation
 from stocktally.plans.daily_run import STEPS, Layout, run_daily, run_log
+from stocktally.plans.redelivery import published_reconciliation
 from stocktally.plans.history_tables import (
     merge_exception_history as merge_history,
     read_exception_history,
@@ -424,3 +425,8 @@ def product_name_sku_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs linked directly or through others by sharing a (lower-cased) product name."""
     ctx = _ctx(spark, folder)
     return connected_sku_groups(spark, name_links(ctx.sales, ctx.inventory))
+
+
+def rerun_after_redelivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The reconciliation published after every arrival, each day as of its last accepted rerun."""
+    return published_reconciliation(load_landing(spark, folder))
