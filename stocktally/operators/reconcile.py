@@ -134,3 +134,13 @@ def reconcile_rows(
 
 def reconciliation_columns(keys: tuple[str, ...] = KEYS) -> list[str]:
     return [*keys, *RECONCILIATION_COLUMNS[1:]]
+
+
+# The published reconciliation's columns and types.
+RECONCILIATION_SCHEMA = (
+    "business_date date, sku string, product_name string, opening_stock bigint, "
+    "received_qty bigint, sold_qty bigint, posted_adjustment_qty bigint, "
+    "system_closing_stock bigint, warehouse_count bigint, sales_value decimal(38,2), "
+    "unposted_adjustment_qty bigint, unposted_reasons string, expected_closing_stock bigint, "
+    "system_variance bigint, warehouse_variance bigint, reconciliation_status string"
+)

@@ -25,6 +25,18 @@ def typed_value(extract: Extract, column: str) -> Column:
     return s.alias(column)
 
 
+def staged_schema(extract: Extract) -> str:
+    """The staged table's columns and types, as a DDL string."""
+    def kind(c: str) -> str:
+        if c in extract.integers:
+            return "bigint"
+        if c in extract.decimals:
+            return PRICE_TYPE
+        return "string"
+
+    return ", ".join(["business_date date", *[f"{c} {kind(c)}" for c in extract.columns]])
+
+
 def stage_records(
     records: DataFrame, files: DataFrame, extract: Extract, lineage: bool = False
 ) -> DataFrame:

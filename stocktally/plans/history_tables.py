@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stocktally.contracts import MATCHED
 from stocktally.operators.history import exception_runs
-from stocktally.operators.reconcile import reconciliation_columns
+from stocktally.operators.reconcile import RECONCILIATION_SCHEMA, reconciliation_columns
 from stocktally.sinks.tables import overwrite_days, read_days, table_exists
 
 
@@ -38,8 +38,8 @@ def merge_exception_history(history_dir: str, rows: DataFrame, merged_days: Data
 def read_exception_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The history: every merged day's exceptions with first_seen_date."""
     columns = reconciliation_columns()
-    exceptions = read_days(spark, f"{history_dir}/exceptions", columns)
-    days = read_days(spark, f"{history_dir}/days", ["business_date", "merged"]).select(
+    exceptions = read_days(spark, f"{history_dir}/exceptions", RECONCILIATION_SCHEMA)
+    days = read_days(spark, f"{history_dir}/days", "business_date date, merged boolean").select(
         "business_date", F.lit(True).alias("accepted")
     )
     return exception_runs(days, exceptions).select(*columns, "first_seen_date")

@@ -23,7 +23,7 @@ from stocktally.operators import reports as rp
 from stocktally.operators import validation as vd
 from stocktally.operators.acceptance import load_counts as _load_counts
 from stocktally.operators.linking import connected_sku_groups, name_links
-from stocktally.operators.staging import current_stripped, staged
+from stocktally.operators.staging import current_stripped, staged, staged_schema
 from stocktally.plans.context import Reconciliation
 from stocktally.plans.daily_run import STEPS, Layout, run_daily, run_log
 from stocktally.plans.redelivery import published_reconciliation
@@ -343,7 +343,7 @@ def _staged_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
     out = new_work_dir(spark, "daily-run")
     run_daily(spark, load_landing(spark, folder), out, stop_after="staged")
     extract = BY_SOURCE[source]
-    return read_days(spark, Layout(out).staged(source), ["business_date", *extract.columns])
+    return read_days(spark, Layout(out).staged(source), staged_schema(extract))
 
 
 def exceptions_csv_sink(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ protocol makes the new partitions visible only when the write commits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,17 +27,19 @@ def overwrite_days(df: DataFrame, path: str, fmt: str = "parquet", **options: st
     )
 
 
-def read_days(spark: SparkSession, path: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
-    """Read a day-partitioned Parquet table back with ``columns`` in order.
+def read_days(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a day-partitioned Parquet table back with ``schema`` (its columns in order).
 
-    Partition values are read as text and cast, so the date type does not
-    depend on partition type inference.
+    The schema is given rather than inferred, so a table with no committed day
+    reads as empty, and ``business_date`` is typed the same on every read.
     """
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.option("recursiveFileLookup", "false").parquet(path)
-    return df.withColumn("business_date", F.col("business_date").cast("date")).select(*columns)
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    if isinstance(schema, StructType):
+        names = schema.fieldNames()
+    else:
+        # Field names of a DDL string; commas inside type parameters do not split.
+        names = [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", schema)]
+    return df.select(*names)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
