@@ -21,6 +21,7 @@ from stocktally.contracts import (
     UNPOSTED_WAREHOUSE_ADJUSTMENT,
     WAREHOUSE_COUNT_MISMATCH,
 )
+from stocktally.operators.ranking import ranked_within_day, top_k_within_day
 from stocktally.operators.reconcile import rules_hit
 
 
@@ -43,9 +44,12 @@ def review_sort_keys() -> list[F.Column]:
 
 
 def review_order(rows: DataFrame) -> DataFrame:
-    """Each day's exceptions numbered in review order (review_rank from 1)."""
-    w = Window.partitionBy("business_date").orderBy(*review_sort_keys())
-    return exceptions(rows).withColumn("review_rank", F.row_number().over(w))
+    """Each day's exceptions numbered in review order (review_rank from 1).
+
+    Ranked with a range-partitioned sort, so a day with very many exceptions is
+    spread over many tasks instead of one window partition.
+    """
+    return ranked_within_day(exceptions(rows), review_sort_keys(), "review_rank")
 
 
 def status_summary(rows: DataFrame) -> DataFrame:
@@ -243,13 +247,15 @@ def rule_warehouse_mismatch(rows: DataFrame) -> DataFrame:
 
 
 def top_variance_skus(rows: DataFrame, top: int = 10) -> DataFrame:
-    """Per day, the ``top`` SKUs with the largest absolute system variance."""
-    w = Window.partitionBy("business_date").orderBy(F.abs("system_variance").desc(), "sku")
-    return (
-        rows.where(F.col("system_variance") != 0)
-        .withColumn("variance_rank", F.row_number().over(w))
-        .where(F.col("variance_rank") <= top)
-        .select("business_date", "variance_rank", "sku", "system_variance", "reconciliation_status")
+    """Per day, the ``top`` SKUs with the largest absolute system variance (ties by SKU)."""
+    order = [F.abs("system_variance").desc(), F.col("sku").asc()]
+    best = top_k_within_day(rows.where(F.col("system_variance") != 0), order, "sku", top, "variance_rank")
+    return best.select(
+        "business_date",
+        F.col("variance_rank").cast("int"),
+        "sku",
+        "system_variance",
+        "reconciliation_status",
     )
 
 
