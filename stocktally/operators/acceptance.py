@@ -96,18 +96,15 @@ class Validated:
 def validate(landing: Landing, materialize: bool = True) -> Validated:
     """Check every delivered file and decide every day.
 
-    With ``materialize`` the file table and the day decisions, both small (one
-    row per file or per day), are written to the session's shared checkpoint
-    folder, so every job that starts from them reads the records for
-    validation once and survives the loss of an executor without redoing it.
+    With ``materialize`` the file table (one row per delivered file) is written
+    to the session's shared checkpoint folder, so every job that starts from it
+    reads the records for validation once and survives the loss of an executor
+    without redoing it. The day decisions are a small aggregate of that table.
     """
     files = file_table(landing)
     if materialize:
         files = materialize_table(files, "file-checks")
-    days = day_acceptance(files)
-    if materialize:
-        days = materialize_table(days, "day-checks")
-    return Validated(landing, files, days)
+    return Validated(landing, files, day_acceptance(files))
 
 
 def load_counts(validated: Validated) -> DataFrame:

@@ -254,3 +254,62 @@ SELECT p.file_id, p.previous_file_id,
         AND b.v IS NOT DISTINCT FROM a.v), 0), 0)) FROM counts a WHERE a.file_id = p.previous_file_id), 0)::BIGINT AS records_removed,
     p.header IS DISTINCT FROM p.previous_header AS header_changed
 FROM pairs p WHERE p.revision > 1 AND p.previous_file_id IS NOT NULL;
+-- name: status_distribution
+SELECT business_date, reconciliation_status, sku_count,
+    round(100.0 * sku_count / max(sku_count) OVER (PARTITION BY business_date), 1)::DOUBLE AS pct_of_largest
+FROM (SELECT business_date, reconciliation_status, count(*)::BIGINT AS sku_count FROM reconciliation GROUP BY ALL);
+-- name: daily_status_trend
+SELECT d.business_date, s.status AS reconciliation_status,
+    (SELECT count(*) FROM reconciliation r WHERE r.business_date = d.business_date
+        AND r.reconciliation_status = s.status)::BIGINT AS sku_count,
+    coalesce((SELECT count(*) FROM reconciliation r WHERE r.business_date = d.business_date
+        AND r.reconciliation_status = s.status)::DOUBLE
+        / nullif((SELECT count(*) FROM reconciliation r WHERE r.business_date = d.business_date), 0), 0.0) AS share
+FROM (SELECT business_date FROM day_decisions WHERE violation_count = 0) d
+CROSS JOIN (SELECT unnest(['MATCHED', 'MISSING_INVENTORY_RECORD', 'OVERSELL_RISK', 'UNPOSTED_WAREHOUSE_ADJUSTMENT',
+    'SYSTEM_STOCK_MISMATCH', 'WAREHOUSE_COUNT_MISMATCH']) AS status) s;
+-- name: weekly_status_rollup
+SELECT week_start, reconciliation_status, count(*)::BIGINT AS sku_days, count(DISTINCT sku)::BIGINT AS skus,
+    count(DISTINCT business_date)::BIGINT AS days, sum(sales_value)::DECIMAL(38, 2) AS sales_value
+FROM (SELECT date_trunc('week', business_date)::DATE AS week_start, reconciliation_status, sku, business_date,
+          sales_value FROM reconciliation)
+GROUP BY week_start, reconciliation_status
+UNION ALL
+SELECT date_trunc('week', business_date)::DATE, 'ALL', count(*)::BIGINT, count(DISTINCT sku)::BIGINT,
+    count(DISTINCT business_date)::BIGINT, sum(sales_value)::DECIMAL(38, 2)
+FROM reconciliation GROUP BY 1;
+-- name: all_rule_hits
+SELECT business_date, sku, hits AS rules_hit, reconciliation_status, greatest(len(hits) - 1, 0)::INTEGER AS hidden_rules
+FROM (SELECT business_date, sku, reconciliation_status, list_filter([
+        CASE WHEN NOT in_inventory THEN 'MISSING_INVENTORY_RECORD' END,
+        CASE WHEN expected_closing_stock < 0 THEN 'OVERSELL_RISK' END,
+        CASE WHEN unposted_adjustment_qty <> 0 THEN 'UNPOSTED_WAREHOUSE_ADJUSTMENT' END,
+        CASE WHEN system_variance <> 0 THEN 'SYSTEM_STOCK_MISMATCH' END,
+        CASE WHEN warehouse_variance <> 0 THEN 'WAREHOUSE_COUNT_MISMATCH' END], lambda x: x IS NOT NULL) AS hits
+      FROM reconciliation);
+-- name: exception_follow_up
+SELECT r.business_date, r.sku, r.reconciliation_status, r.system_variance, r.warehouse_variance, o.owner, o.action
+FROM reconciliation r LEFT JOIN status_owners o ON o.reconciliation_status = r.reconciliation_status
+WHERE r.reconciliation_status <> 'MATCHED';
+-- name: unsold_stocked_skus
+SELECT r.business_date, r.sku, r.system_closing_stock, r.warehouse_count, r.reconciliation_status
+FROM reconciliation r
+WHERE r.in_inventory AND NOT EXISTS (SELECT 1 FROM sold s WHERE s.business_date = r.business_date AND s.sku = r.sku);
+-- name: exceptions_by_feed
+SELECT feed, business_date, count(*)::BIGINT AS skus,
+    count(*) FILTER (WHERE reconciliation_status <> 'MATCHED')::BIGINT AS exceptions,
+    count(*) FILTER (WHERE reconciliation_status = 'MISSING_INVENTORY_RECORD')::BIGINT AS missing,
+    count(*) FILTER (WHERE reconciliation_status = 'OVERSELL_RISK')::BIGINT AS oversell,
+    count(*) FILTER (WHERE reconciliation_status = 'UNPOSTED_WAREHOUSE_ADJUSTMENT')::BIGINT AS unposted,
+    count(*) FILTER (WHERE reconciliation_status = 'SYSTEM_STOCK_MISMATCH')::BIGINT AS system,
+    count(*) FILTER (WHERE reconciliation_status = 'WAREHOUSE_COUNT_MISMATCH')::BIGINT AS warehouse
+FROM (
+    SELECT r.business_date, r.reconciliation_status,
+        coalesce(
+            (SELECT min(a.feed) FROM stock_snapshots s JOIN accepted_files a ON a.file_id = s.file_id
+             WHERE a.business_date = r.business_date AND trim(s.sku, $WS) = r.sku),
+            (SELECT min(a.feed) FROM order_lines o JOIN accepted_files a ON a.file_id = o.file_id
+             WHERE a.business_date = r.business_date AND trim(o.sku, $WS) = r.sku
+                AND trim(o.status, $WS) = 'Completed')) AS feed
+    FROM reconciliation r)
+GROUP BY ALL;

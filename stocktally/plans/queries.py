@@ -119,30 +119,37 @@ def stage_warehouse_adjustments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_completed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged sales lines that count as sales: status exactly 'Completed'."""
     return mv.completed_sales(_ctx(spark, folder).sales)
 
 
 def filter_posted_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged adjustments already posted to the stock system: flag exactly 'Yes'."""
     return mv.posted_adjustments(_ctx(spark, folder).adjustments)
 
 
 def filter_unposted_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged adjustments not yet posted: flag exactly 'No' (not the complement of posted)."""
     return mv.unposted_adjustments(_ctx(spark, folder).adjustments)
 
 
 def sales_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales per accepted day and SKU: greatest name, units and value."""
     return mv.sales_by_sku(mv.completed_sales(_ctx(spark, folder).sales))
 
 
 def posted_adjustments_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed total and count of posted adjustments per accepted day and SKU."""
     return mv.posted_by_sku(_ctx(spark, folder).adjustments)
 
 
 def unposted_adjustments_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed total and count of unposted adjustments per accepted day and SKU."""
     return mv.unposted_by_sku(_ctx(spark, folder).adjustments)
 
 
 def unposted_reasons_by_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Unposted reasons per accepted day and SKU, joined in adjustment_id order."""
     return mv.unposted_reasons_by_sku(_ctx(spark, folder).adjustments)
 
 
@@ -155,38 +162,47 @@ def reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """The SKUs each accepted day reconciles, and whether they are stocked and sold."""
     return rp.sku_universe(_ctx(spark, folder).rows)
 
 
 def rule_missing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs sold on an accepted day without a snapshot row that day."""
     return rp.rule_missing_inventory(_ctx(spark, folder).rows)
 
 
 def rule_oversell_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose completed sales exceed available stock, whatever their final status."""
     return rp.rule_oversell_risk(_ctx(spark, folder).rows)
 
 
 def rule_unposted_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose unposted adjustments do not net to zero, whatever their final status."""
     return rp.rule_unposted_adjustment(_ctx(spark, folder).rows)
 
 
 def rule_system_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose system stock differs from expected stock, whatever their final status."""
     return rp.rule_system_mismatch(_ctx(spark, folder).rows)
 
 
 def rule_warehouse_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose physical count differs from system stock, whatever their final status."""
     return rp.rule_warehouse_mismatch(_ctx(spark, folder).rows)
 
 
 def all_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule each SKU breaks per accepted day, including those hidden by the status."""
     return rp.all_rule_hits(_ctx(spark, folder).rows)
 
 
 def exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The exception list: reconciliation rows whose status is not MATCHED."""
     return rp.exceptions(_ctx(spark, folder).reconciliation)
 
 
 def review_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's exceptions numbered in the order reviewers read them."""
     ranked = rp.review_order(_ctx(spark, folder).rows)
     return ranked.select(
         "business_date", "sku", F.col("review_rank").cast("int"), "reconciliation_status", "system_variance"
@@ -194,44 +210,54 @@ def review_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted day and status: SKU count, sales value and absolute variances."""
     return rp.status_summary(_ctx(spark, folder).rows)
 
 
 def run_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of totals over the whole period."""
     ctx = _ctx(spark, folder)
     return rp.run_totals(ctx.days, _load_counts(ctx.validated), ctx.rows)
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard bars: SKU count per status and its share of the day's largest status."""
     return rp.status_distribution(rp.status_summary(_ctx(spark, folder).rows))
 
 
 def business_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard headline per accepted day: SKUs, matched, exceptions and sales value."""
     return rp.day_totals(_ctx(spark, folder).rows)
 
 
 def exception_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exception with the team that owns it and the action to take."""
     return rp.exception_follow_up(_ctx(spark, folder).rows, load_status_owners(spark, folder))
 
 
 def top_variance_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted day, the ten SKUs with the largest absolute system variance."""
     return rp.top_variance_skus(_ctx(spark, folder).rows)
 
 
 def negative_system_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stocked SKUs whose system closing stock is negative on an accepted day."""
     return rp.negative_system_stock(_ctx(spark, folder).rows)
 
 
 def unsold_stocked_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Stocked SKUs without a completed sale on an accepted day."""
     return rp.unsold_stocked_skus(_ctx(spark, folder).rows)
 
 
 def daily_status_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """A dense day-by-status series of SKU counts and shares for trend charts."""
     ctx = _ctx(spark, folder)
     return rp.daily_status_trend(ctx.days, ctx.rows)
 
 
 def weekly_status_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results per status plus an 'ALL' line per week."""
     return rp.weekly_status_rollup(_ctx(spark, folder).rows)
 
 
@@ -239,24 +265,29 @@ def weekly_status_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_exception_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive accepted days on which a SKU stays in exception."""
     ctx = _ctx(spark, folder)
     return hs.sku_exception_streaks(ctx.days, ctx.rows)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How SKUs move between statuses from one reconciliation to their next."""
     return hs.status_transitions(_ctx(spark, folder).rows)
 
 
 def chronic_exception_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs in exception on at least five accepted days, with their commonest problem."""
     return hs.chronic_exception_skus(_ctx(spark, folder).rows)
 
 
 def stock_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose opening stock differs from the previous day's system closing stock."""
     ctx = _ctx(spark, folder)
     return hs.stock_continuity_breaks(ctx.days, ctx.inventory)
 
 
 def stock_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock rolled forward from each SKU's first snapshot, and the drift of system stock."""
     return hs.stock_roll_forward(_ctx(spark, folder).rows)
 
 
@@ -264,42 +295,51 @@ def stock_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrecognised_flag_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, channel and posted-flag values the exact-match rules do not recognise."""
     v = _ctx(spark, folder).validated
     return mr.unrecognised_flag_values(current_stripped(v, SALES), current_stripped(v, ADJUSTMENTS))
 
 
 def cross_file_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids sent again in current sales files of other business dates."""
     return mr.cross_file_duplicate_orders(current_stripped(_ctx(spark, folder).validated, SALES))
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged sales lines per business date and lag behind their order date."""
     return mr.late_order_lines(_ctx(spark, folder).sales)
 
 
 def adjustment_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged adjustments by reason and posting flag over all accepted days."""
     return mr.adjustment_reason_summary(_ctx(spark, folder).adjustments)
 
 
 def completed_sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed sales per accepted day and channel: lines, units and value."""
     return mr.completed_sales_by_channel(_ctx(spark, folder).sales)
 
 
 def dropped_adjustment_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjustments of SKUs neither stocked nor sold that day, which reconciliation ignores."""
     ctx = _ctx(spark, folder)
     return mr.dropped_adjustment_skus(ctx.adjustments, ctx.rows)
 
 
 def ignored_adjustment_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjustments whose flag is neither exactly 'Yes' nor exactly 'No'."""
     ctx = _ctx(spark, folder)
     return mr.ignored_adjustment_flags(ctx.adjustments, ctx.rows)
 
 
 def product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs with several product names, and the name reconciliation reports."""
     ctx = _ctx(spark, folder)
     return mr.product_name_conflicts(ctx.sales, ctx.inventory)
 
 
 def exceptions_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciled SKUs and exceptions per delivery feed and accepted day."""
     ctx = _ctx(spark, folder)
     return mr.exceptions_by_feed(
         ctx.rows, staged(ctx.validated, SALES, lineage=True), staged(ctx.validated, INVENTORY, lineage=True)
@@ -307,14 +347,17 @@ def exceptions_by_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each day's extracts landed and how long corrections took."""
     return dl.extract_arrival_delays(load_landing(spark, folder).files)
 
 
 def feed_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's delivery record: faults, corrections and late files."""
     return dl.feed_delivery_quality(_ctx(spark, folder).files)
 
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each re-delivered file differs from the revision it replaces."""
     return dl.redelivery_changes(load_landing(spark, folder))
 
 
@@ -400,23 +443,28 @@ def reconcile_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_skus_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct SKUs sold per accepted day."""
     return es.approx_distinct_skus_sold(mv.completed_sales(_ctx(spark, folder).sales))
 
 
 def approx_variance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of absolute system variance per day."""
     return es.approx_variance_quantiles(_ctx(spark, folder).rows)
 
 
 def approx_top_selling_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs carrying at least one percent of a day's completed units."""
     return es.top_selling_skus(mv.sales_by_sku(mv.completed_sales(_ctx(spark, folder).sales)))
 
 
 def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each SKU's forecast completed units for the next business date."""
     ctx = _ctx(spark, folder)
     return es.sku_demand_forecast(ctx.days, ctx.rows)
 
 
 def count_mismatch_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stocked SKU's risk of a count mismatch on the next day, for cycle counts."""
     ctx = _ctx(spark, folder)
     return es.count_mismatch_risk(ctx.days, ctx.rows)
 

@@ -33,6 +33,14 @@ class Landing:
         """The same records seen through another set of delivered files."""
         return Landing(files, self.order_lines, self.stock_snapshots, self.stock_adjustments)
 
+    def restricted_to(self, files: DataFrame) -> "Landing":
+        """Only ``files`` and their records (a semi join on file_id)."""
+        ids = files.select("file_id")
+        return Landing(
+            files,
+            **{e.table: self.records(e).join(ids, "file_id", "left_semi") for e in EXTRACTS},
+        )
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
