@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktally.contracts import EXTRACTS, Extract
@@ -55,12 +56,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A record table stored as one large Parquet row group is read by a single
     task, and every per-record check before the first shuffle would run on one
-    core. Scans that already have enough splits, as any table of real size
-    does, are left alone, so this costs nothing at scale.
+    core. Such a table is small by construction, so the spread copy is also
+    kept (memory, then disk) for the jobs built on this landing: validation and
+    staging then decode it once. Scans that already have enough splits, as any
+    table of real size does, are left alone, so this costs nothing at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
 
