@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def overwrite_days(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Replace the days present in ``df`` under ``path``; other days stay untouched."""
+def overwrite_days(
+    df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = True, **options: str
+) -> None:
+    """Replace the days present in ``df`` under ``path``; other days stay untouched.
+
+    With ``rebalance`` the rows are first rebalanced by business date, so each
+    write task holds few days and adaptive execution splits a large day over
+    several tasks: every day lands in a few well-sized files rather than one
+    small file per task and day.
+    """
+    if rebalance:
+        df = df.hint("rebalance", "business_date")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
