@@ -156,3 +156,29 @@ def sku_latest_status(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("reconciliation_status") != MATCHED).alias("exception_days"),
     )
     return out.select("_row.*", "days_seen", "exception_days")
+
+
+def stock_value_at_risk(rows: DataFrame) -> DataFrame:
+    """Money value of each exception's variances, so reviewers can rank exceptions by money.
+
+    A SKU's unit value on a day is its average completed-sale price over its
+    reconciliations up to and including that day (total sales value over total
+    units sold, days without sales adding nothing); null until the SKU has sold.
+    The window is per SKU, so it holds at most one row per accepted day.
+    """
+    w = Window.partitionBy("sku").orderBy("business_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    sold = F.when(F.col("sold_qty") > 0, F.col("sold_qty"))
+    value = F.when(F.col("sold_qty") > 0, F.col("sales_value"))
+    units = F.sum(sold).over(w)
+    # An estimate, so a double: the price is an average, not a booked amount.
+    unit_value = F.when(units > 0, F.sum(value).over(w).cast("double") / units)
+    priced = rows.withColumn("unit_value", unit_value)
+    at_risk = [
+        F.round(F.abs(F.col(c)) * F.col("unit_value"), 2).alias(f"{c.split('_')[0]}_value_at_risk")
+        for c in ("system_variance", "warehouse_variance")
+    ]
+    return priced.where(F.col("reconciliation_status") != MATCHED).select(
+        "business_date", "sku", "reconciliation_status", "unit_value", *at_risk
+    )

@@ -313,3 +313,14 @@ FROM (
                 AND trim(o.status, $WS) = 'Completed')) AS feed
     FROM reconciliation r)
 GROUP BY ALL;
+-- name: stock_value_at_risk
+SELECT business_date, sku, reconciliation_status, unit_value,
+    round(abs(system_variance) * unit_value, 2) AS system_value_at_risk,
+    round(abs(warehouse_variance) * unit_value, 2) AS warehouse_value_at_risk
+FROM (
+    SELECT *, CASE WHEN sum(sold_qty) FILTER (WHERE sold_qty > 0) OVER w > 0
+        THEN (sum(sales_value) FILTER (WHERE sold_qty > 0) OVER w)::DOUBLE
+              / sum(sold_qty) FILTER (WHERE sold_qty > 0) OVER w END AS unit_value
+    FROM reconciliation
+    WINDOW w AS (PARTITION BY sku ORDER BY business_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE reconciliation_status <> 'MATCHED';

@@ -280,6 +280,11 @@ def chronic_exception_skus(spark: SparkSession, folder: str) -> DataFrame:
     return hs.chronic_exception_skus(_ctx(spark, folder).rows)
 
 
+def stock_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Money value of each exception's system and warehouse variances, at the SKU's average price."""
+    return hs.stock_value_at_risk(_ctx(spark, folder).rows)
+
+
 def stock_continuity_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs whose opening stock differs from the previous day's system closing stock."""
     ctx = _ctx(spark, folder)
@@ -369,16 +374,17 @@ def daily_reconciliation_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily(spark, load_landing(spark, folder), new_work_dir(spark, "daily-run"))
 
 
-def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily job, stopping it after each step in turn, restart it, and return the log.
+def resume_interrupted_run(spark: SparkSession, folder: str, stop_after: str = "exceptions") -> DataFrame:
+    """Run the daily job, stop it after ``stop_after``, start it again, and return the run log.
 
-    Every restart continues in the same output folder, so the final log and files
-    are those a single uninterrupted run leaves.
+    The restart continues in the same output folder and finishes with the log
+    and files one uninterrupted run leaves (the tests stop it after every step).
     """
+    if stop_after not in STEPS:
+        raise ValueError(f"unknown step {stop_after!r}; steps are {', '.join(STEPS)}")
     landing = load_landing(spark, folder)
     out = new_work_dir(spark, "resumed-run")
-    for step in STEPS:
-        run_daily(spark, landing, out, stop_after=step)
+    run_daily(spark, landing, out, stop_after=stop_after)
     return run_daily(spark, landing, out)
 
 

@@ -85,10 +85,10 @@ def cross_file_deltas(arrived: DataFrame, counts: dict[str, DataFrame]) -> DataF
     current files of the same source and day."""
     slot = Window.partitionBy("business_date", "source", "feed").orderBy("k")
     changes = arrived.where("became_current").withColumn("end_k", F.lead("k").over(slot))
-    slots = Window.partitionBy("business_date", "source")
-    shared = changes.withColumn("_feeds", F.size(F.collect_set("feed").over(slots))).where(
-        F.col("_feeds") > 1
-    )
+    # Only (day, source) pairs with two or more feeds can hold a key in two
+    # current files; one small row per pair, joined back.
+    feeds = changes.groupBy("business_date", "source").agg(F.count_distinct("feed").alias("_feeds"))
+    shared = changes.join(feeds.where(F.col("_feeds") > 1), ["business_date", "source"], "left_semi")
     parts = []
     for source, per_key in counts.items():
         keyed = per_key.where(F.col("record_key").isNotNull() & (F.col("record_key") != "")).join(
