@@ -64,7 +64,8 @@ def _daily_series(days: DataFrame, rows: DataFrame, value: Column) -> DataFrame:
     observed = rows.join(index, "business_date").select("sku", "day_index", value.alias("value"))
     first = observed.groupBy("sku").agg(F.min("day_index").alias("_first"))
     last_day = index.agg(F.max("day_index").alias("_last"))
-    grid = first.crossJoin(last_day).select(
+    # last_day is a single-row aggregate; attaching it to every SKU is linear.
+    grid = first.crossJoin(F.broadcast(last_day)).select(
         "sku", F.explode(F.sequence("_first", "_last")).alias("day_index")
     )
     return grid.join(observed, ["sku", "day_index"], "left").select(
@@ -85,6 +86,7 @@ def sku_demand_forecast(days: DataFrame, rows: DataFrame, alpha: float = 0.3) ->
     )
     age = F.col("_last") - F.col("day_index")
     weight = F.pow(F.lit(1.0 - alpha), age)
+    # ``last`` is a single-row aggregate, broadcast to every row.
     fitted = series.crossJoin(F.broadcast(last)).groupBy("sku", "_last_date").agg(
         (F.sum(weight * F.col("value")) / F.sum(weight)).alias("forecast_units"),
         F.avg("value").alias("mean_units"),
@@ -112,6 +114,7 @@ def count_mismatch_risk(days: DataFrame, rows: DataFrame, prior_weight: float =
     hit = (F.col("warehouse_variance") != 0).cast("double")
     overall = stocked.agg(F.avg(hit).alias("_base"), F.max("day_index").alias("_last"))
     weight = F.pow(F.lit(0.9), F.col("_last") - F.col("day_index"))
+    # ``overall`` is a single-row aggregate, broadcast to every row.
     per_sku = stocked.crossJoin(F.broadcast(overall)).groupBy("sku", "_base").agg(
         F.count(F.lit(1)).alias("stocked_days"),
         F.sum(hit).cast("bigint").alias("mismatch_days"),
