@@ -324,3 +324,82 @@ FROM (
     FROM reconciliation
     WINDOW w AS (PARTITION BY sku ORDER BY business_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 WHERE reconciliation_status <> 'MATCHED';
+-- name: reconcile_by_day
+WITH dated_sales AS (
+    SELECT CASE WHEN regexp_full_match(trim(o.order_date, $WS), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               THEN try_strptime(trim(o.order_date, $WS), '%Y-%m-%d')::DATE END AS business_date,
+        trim(o.sku, $WS) AS sku, trim(o.product_name, $WS) AS product_name,
+        CAST(trim(o.quantity_sold, $WS) AS BIGINT) AS quantity_sold,
+        CAST(trim(o.unit_price, $WS) AS DECIMAL(18, 6)) AS unit_price, trim(o.status, $WS) AS status
+    FROM order_lines o JOIN accepted_files a ON a.file_id = o.file_id
+),
+dated_stock AS (
+    SELECT * FROM (
+        SELECT CASE WHEN regexp_full_match(trim(s.snapshot_date, $WS), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN try_strptime(trim(s.snapshot_date, $WS), '%Y-%m-%d')::DATE END AS business_date,
+            trim(s.sku, $WS) AS sku, trim(s.product_name, $WS) AS product_name,
+            CAST(trim(s.opening_stock, $WS) AS BIGINT) AS opening_stock,
+            CAST(trim(s.received_qty, $WS) AS BIGINT) AS received_qty,
+            CAST(trim(s.system_closing_stock, $WS) AS BIGINT) AS system_closing_stock,
+            CAST(trim(s.warehouse_count, $WS) AS BIGINT) AS warehouse_count,
+            a.business_date AS file_date, s.file_id, s.record_no
+        FROM stock_snapshots s JOIN accepted_files a ON a.file_id = s.file_id)
+    WHERE business_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY business_date, sku ORDER BY file_date DESC, file_id, record_no) = 1
+),
+dated_adjustments AS (
+    SELECT CASE WHEN regexp_full_match(trim(j.adjustment_date, $WS), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+               THEN try_strptime(trim(j.adjustment_date, $WS), '%Y-%m-%d')::DATE END AS business_date,
+        trim(j.adjustment_id, $WS) AS adjustment_id, trim(j.sku, $WS) AS sku,
+        CAST(trim(j.adjustment_qty, $WS) AS BIGINT) AS adjustment_qty,
+        trim(j.reason, $WS) AS reason, trim(j.posted_to_erp, $WS) AS posted_to_erp
+    FROM stock_adjustments j JOIN accepted_files a ON a.file_id = j.file_id
+),
+d_sold AS (
+    SELECT business_date, sku, max(product_name) AS product_name, sum(quantity_sold)::BIGINT AS sold_qty,
+        round(sum(quantity_sold * unit_price), 2) AS sales_value
+    FROM dated_sales WHERE status = 'Completed' AND business_date IS NOT NULL GROUP BY ALL
+),
+d_posted AS (
+    SELECT business_date, sku, sum(adjustment_qty)::BIGINT AS qty FROM dated_adjustments
+    WHERE posted_to_erp = 'Yes' AND business_date IS NOT NULL GROUP BY ALL
+),
+d_unposted AS (
+    SELECT business_date, sku, sum(adjustment_qty)::BIGINT AS qty,
+        string_agg(reason, '; ' ORDER BY adjustment_id, reason) AS reasons
+    FROM dated_adjustments WHERE posted_to_erp = 'No' AND business_date IS NOT NULL GROUP BY ALL
+),
+d_universe AS (
+    SELECT business_date, sku FROM dated_stock UNION SELECT business_date, sku FROM d_sold
+),
+d_rows AS (
+    SELECT u.business_date, u.sku,
+        coalesce(i.product_name, s.product_name, 'Unknown SKU') AS product_name,
+        coalesce(i.opening_stock, 0) AS opening_stock, coalesce(i.received_qty, 0) AS received_qty,
+        coalesce(s.sold_qty, 0) AS sold_qty, coalesce(p.qty, 0) AS posted_adjustment_qty,
+        coalesce(i.system_closing_stock, 0) AS system_closing_stock,
+        coalesce(i.warehouse_count, 0) AS warehouse_count,
+        coalesce(s.sales_value, 0)::DECIMAL(38, 2) AS sales_value,
+        coalesce(n.qty, 0) AS unposted_adjustment_qty, coalesce(n.reasons, '') AS unposted_reasons,
+        coalesce(i.opening_stock, 0) + coalesce(i.received_qty, 0) - coalesce(s.sold_qty, 0)
+            + coalesce(p.qty, 0) AS expected_closing_stock,
+        i.sku IS NOT NULL AS in_inventory
+    FROM d_universe u
+    LEFT JOIN dated_stock i ON i.business_date = u.business_date AND i.sku = u.sku
+    LEFT JOIN d_sold s ON s.business_date = u.business_date AND s.sku = u.sku
+    LEFT JOIN d_posted p ON p.business_date = u.business_date AND p.sku = u.sku
+    LEFT JOIN d_unposted n ON n.business_date = u.business_date AND n.sku = u.sku
+)
+SELECT business_date, sku, product_name, opening_stock, received_qty, sold_qty, posted_adjustment_qty,
+    system_closing_stock, warehouse_count, sales_value, unposted_adjustment_qty, unposted_reasons,
+    expected_closing_stock, system_closing_stock - expected_closing_stock AS system_variance,
+    warehouse_count - system_closing_stock AS warehouse_variance,
+    CASE
+        WHEN NOT in_inventory THEN 'MISSING_INVENTORY_RECORD'
+        WHEN expected_closing_stock < 0 THEN 'OVERSELL_RISK'
+        WHEN unposted_adjustment_qty <> 0 THEN 'UNPOSTED_WAREHOUSE_ADJUSTMENT'
+        WHEN system_closing_stock <> expected_closing_stock THEN 'SYSTEM_STOCK_MISMATCH'
+        WHEN warehouse_count <> system_closing_stock THEN 'WAREHOUSE_COUNT_MISMATCH'
+        ELSE 'MATCHED'
+    END AS reconciliation_status
+FROM d_rows;
