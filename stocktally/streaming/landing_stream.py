@@ -36,6 +36,10 @@ def stream_table(
     )
 
 
+class StreamStopped(RuntimeError):
+    """Raised when a stream job is stopped on purpose after a number of micro-batches."""
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -99,6 +103,7 @@ def run_streaming_sales_by_sku(
     records_schema: StructType,
     work_dir: str,
     files_per_batch: int = 8,
+    stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Consume landed sales records in arrival order and keep per-day SKU totals current.
 
@@ -107,6 +112,9 @@ def run_streaming_sales_by_sku(
     days a batch touched are then recomputed from the partial sums of the
     current files only, so a higher revision retracts the one it replaces.
     Returns the published totals after the stream has consumed every file.
+    ``stop_after_batches`` stops the stream, as a failure would, once that many
+    micro-batches have published; running again with the same ``work_dir``
+    resumes from the stream checkpoint.
     """
     contrib_path = f"{work_dir}/contributions"
     arrived_path = f"{work_dir}/arrived"
@@ -128,6 +136,8 @@ def run_streaming_sales_by_sku(
             .partitionBy("business_date")
             .parquet(published_path)
         )
+        if stop_after_batches is not None and batch_id + 1 >= stop_after_batches:
+            raise StreamStopped(f"stopped after batch {batch_id}")
 
     stream = stream_table(spark, landing_dir, SALES.table, records_schema, files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), f"{work_dir}/_checkpoint")
