@@ -206,10 +206,13 @@ def cross_file_repeats(files: DataFrame, counts: dict[str, DataFrame]) -> DataFr
     """
     current = files.where("is_current").select("file_id", "source", "business_date")
     # Only days with two or more current files of a source can repeat a key
-    # across files; with one feed that is none, and the window below is skipped.
+    # across files. The file table is small, so this is checked first, and with
+    # a single feed the per-key work is left out of the plan altogether.
     shared = current.withColumn(
         "_files", F.count(F.lit(1)).over(Window.partitionBy("source", "business_date"))
     ).where(F.col("_files") > 1).drop("_files")
+    if shared.isEmpty():
+        return files.sparkSession.createDataFrame([], "file_id bigint, cross_file_duplicates bigint")
     parts = []
     for source, per_key in counts.items():
         keyed = per_key.where(F.col("record_key").isNotNull() & (F.col("record_key") != "")).join(
