@@ -9,7 +9,6 @@ bigint, unit prices to decimal(18,6) rounded half-up. Date text stays text;
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stocktally.contracts import INVENTORY, PRICE_TYPE, SALES, ADJUSTMENTS, Extract
 from stocktally.functions.text import parse_decimal, parse_integer, strip
