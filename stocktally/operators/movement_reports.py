@@ -214,3 +214,22 @@ def exceptions_by_feed(rows: DataFrame, sales: DataFrame, inventory: DataFrame)
         *[F.count_if(status == name).alias(alias) for alias, name in STATUS_COUNT_COLUMNS],
     )
 
+
+
+def adjustment_posting_lag(adjustments: DataFrame) -> DataFrame:
+    """Posted adjustments by reason and lag: business date of the delivery that posted them
+    minus their own adjustment date, in days (null when the date is not yyyy-mm-dd).
+
+    Shows which kinds of correction wait longest before they reach the stock system.
+    """
+    lag = F.date_diff("business_date", parse_iso_date("adjustment_date")).cast("int")
+    return (
+        adjustments.where(F.col("posted_to_erp") == POSTED)
+        .withColumn("lag_days", lag)
+        .groupBy("reason", "lag_days")
+        .agg(
+            F.count(F.lit(1)).alias("adjustments"),
+            F.sum("adjustment_qty").alias("net_qty"),
+            F.count_distinct("sku").alias("skus"),
+        )
+    )

@@ -403,3 +403,9 @@ SELECT business_date, sku, product_name, opening_stock, received_qty, sold_qty,
         ELSE 'MATCHED'
     END AS reconciliation_status
 FROM d_rows;
+-- name: adjustment_posting_lag
+SELECT reason,
+    CASE WHEN regexp_full_match(adjustment_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        THEN (business_date - try_strptime(adjustment_date, '%Y-%m-%d')::DATE)::INTEGER END AS lag_days,
+    count(*)::BIGINT AS adjustments, sum(adjustment_qty)::BIGINT AS net_qty, count(DISTINCT sku)::BIGINT AS skus
+FROM staged_adjustments WHERE posted_to_erp = 'Yes' GROUP BY ALL;

@@ -320,6 +320,11 @@ def adjustment_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     return mr.adjustment_reason_summary(_ctx(spark, folder).adjustments)
 
 
+def adjustment_posting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted adjustments by reason and days between their own date and the posting delivery."""
+    return mr.adjustment_posting_lag(_ctx(spark, folder).adjustments)
+
+
 def completed_sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Completed sales per accepted day and channel: lines, units and value."""
     return mr.completed_sales_by_channel(_ctx(spark, folder).sales)
