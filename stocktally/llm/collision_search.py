@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries that are searched together; places in a block fit into 16 bits.
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 2_048
-PROJECTIONS = 128
+#: Vectors and queries that are searched together.
+BLOCK_ROWS, BLOCK_QUERIES = 16_384, 8_192
+#: Projections, and the places in each sorted array where a window can begin or end.
+PROJECTIONS, MARKS = 128, 64
 #: A candidate has to be in this share of the windows.
 COLLISIONS = 0.8
 #: Windows widen until so large a share of a block are candidates, and no fewer than 15 times k.
-CANDIDATES = 0.12
+CANDIDATES = 0.1
 #: Growth of the windows in a step, and the vectors that show where to begin.
 WIDENING, TRIALS = 1.06, 8
 
@@ -39,12 +40,31 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
 
 
+def _at_least(sets: np.ndarray, needed: int) -> np.ndarray:
+    """Members of at least ``needed`` of the sets, which are rows of bits; all are counted at once."""
+    digits = [sets]  # binary digits of the counts, lowest first
+    while len(digits[0]) > 1:
+        digits = [np.concatenate([d, np.zeros_like(d[:1])]) if len(d) % 2 else d for d in digits]
+        carry, sums = np.zeros_like(digits[0][::2]), []
+        for a, b in ((d[::2], d[1::2]) for d in digits):
+            either = a ^ b
+            sums.append(either ^ carry)
+            carry = (a & b) | (either & carry)
+        digits = [*sums, carry]
+    enough = np.full_like(digits[0][0], -1)
+    for place, digit in enumerate(digits):
+        enough = digit[0] & enough if needed >> place & 1 else digit[0] | enough
+    return enough
+
+
 class CollisionIndex:
-    """Sorted projections of a block of vectors, and every vector's place in each."""
+    """Sorted projections of a block of vectors, with the set of vectors before each mark."""
 
     def __init__(self, vectors: np.ndarray, least: int):
         """``least``: how many candidates a search needs."""
         self.vectors, self.least = vectors, least
+        if least >= len(vectors):
+            return
         self.needed = ceil(COLLISIONS * PROJECTIONS)
         norms = np.linalg.norm(vectors, axis=1)
         self.longest = norms.max()
@@ -53,14 +73,15 @@ class CollisionIndex:
         rest = np.sqrt(np.maximum(self.longest**2 - norms**2, 0))
         self.directions = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
         values = (np.column_stack([vectors, rest]) @ self.directions).T
-        order = np.argsort(values, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(values, order, 1)
-        self.places = np.empty(values.shape, np.uint16)
-        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=np.uint16)[None], 1)
-        self.width = 0.0
-        if least < len(vectors):
-            trials = vectors[:: -(-len(vectors) // TRIALS)]
-            self.width = float(np.median([self._width(values, query) for query in trials])) / WIDENING
+        marks = np.arange(MARKS + 1) * len(vectors) // MARKS
+        self.marked = np.sort(values, axis=1)[:, marks[1:-1]]
+        self.before = np.zeros((PROJECTIONS, MARKS + 1, -(-len(vectors) // 64)), np.int64)
+        size = -(-len(vectors) // 8)
+        for sets, places, cuts in zip(self.before.view(np.uint8)[:, :, :size], values, self.marked):
+            sets[1:-1] = np.packbits(places < cuts[:, None], axis=1, bitorder="little")
+            sets[-1] = np.packbits(np.ones(len(places), bool), bitorder="little")
+        trials = vectors[:: -(-len(vectors) // TRIALS)]
+        self.width = float(np.median([self._width(values, query) for query in trials])) / WIDENING
 
     def _centre(self, query: np.ndarray) -> np.ndarray:
         return query * (self.longest / np.linalg.norm(query)) @ self.directions[:-1]
@@ -74,13 +95,12 @@ class CollisionIndex:
         """Numbers of the vectors that are in enough of the windows around the query."""
         if self.least >= len(self.vectors):
             return np.arange(len(self.vectors))
-        centre, width = self._centre(query), self.width
+        centre, width, each = self._centre(query)[:, None], self.width, np.arange(PROJECTIONS)
         while True:
-            begins = [s.searchsorted(x) for s, x in zip(self.sorted, centre - width)]
-            ends = [s.searchsorted(x, "right") for s, x in zip(self.sorted, centre + width)]
-            begins, sizes = np.array(begins, np.uint16), np.subtract(ends, begins).astype(np.uint16)
-            inside = (self.places - begins[:, None]) < sizes[:, None]  # places before wrap around
-            found = np.flatnonzero(np.add.reduce(inside, axis=0, dtype=np.uint8) >= self.needed)
+            begins = np.count_nonzero(self.marked <= centre - width, axis=1)
+            ends = np.count_nonzero(self.marked <= centre + width, axis=1) + 1
+            inside = _at_least(self.before[each, ends] ^ self.before[each, begins], self.needed)
+            found = np.flatnonzero(np.unpackbits(inside.view(np.uint8), bitorder="little"))
             if len(found) >= self.least:
                 return found
             width = max(width * WIDENING, self.longest * 1e-6)
