@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.llm.frames import free_name, row_key
-from stocktally.llm.text_batches import Remembered, text_groups
+from stocktally.llm.text_batches import text_groups
 from stocktally.session import materialize
 
 #: Words of the runs whose least hash in a window names its block.
@@ -26,18 +26,6 @@ ANCHOR_WORDS = 8
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
-class WordHashes:
-    """Hashes of the words of a text and of runs of words."""
-
-    def __init__(self) -> None:
-        from xxhash import xxh64_intdigest
-
-        self.known = Remembered(xxh64_intdigest)
-
-    def words(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of hashes, so that their order says nothing about the text."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -69,19 +57,64 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def window_blocks(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Blocks of windows: the first window of each, its key and a hash of its content.
-
-    The key is the least anchor of a window, so equal windows are in blocks of
-    the same key wherever they stand.
-    """
-    keys = sliding_least(run_hashes(words, ANCHOR_WORDS, BASES[0]), window - ANCHOR_WORDS + 1)
-    starts = np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
-    lengths = np.diff(np.append(starts, len(keys)))
-    place = (np.arange(len(keys)) - np.repeat(starts, lengths)).astype(np.uint64)
-    windows = run_hashes(words, window, BASES[1])
-    content = np.add.reduceat(mixed(windows + place * np.uint64(BASES[0])), starts)
-    return starts, keys[starts], content
+def word_hashes(data: np.ndarray, blank: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of each word that begins at one of ``begins``: a polynomial of its bytes."""
+    if not len(begins):
+        return np.zeros(0, np.uint64)
+    values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASES[0]))[data[begins[0] :]]
+    values[blank[begins[0] :]] = 0
+    sizes = np.diff(np.append(begins, len(data)))
+    powers = np.multiply.accumulate(np.full(sizes.max(), BASES[1], np.uint64))
+    place = np.arange(len(values)) - np.repeat(begins - begins[0], sizes)
+    return mixed(np.add.reduceat(values * powers[place], begins - begins[0]))
+
+
+class TextWindows:
+    """The words of several texts, one text after the other, and the windows within each text."""
+
+    def __init__(self, texts: list[bytes], window: int):
+        self.window = window
+        data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+        blank = (data == 32) | ((data >= 9) & (data <= 13))
+        begins = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+        self.words = word_hashes(data, blank, begins)
+        #: Number of the first word of each text, and their number in all.
+        self.firsts = np.searchsorted(begins, np.cumsum([1, *[len(text) + 1 for text in texts]]))
+        self.counts = np.diff(self.firsts)
+        text = np.repeat(np.arange(len(texts)), self.counts)
+        #: First word of every window, and the text that it is in.
+        self.begins = np.flatnonzero(self.firsts[text + 1] - np.arange(len(text)) >= window)
+        self.texts = text[self.begins]
+
+    def hashes(self, base: int) -> np.ndarray:
+        """A hash of each window."""
+        return run_hashes(self.words, self.window, base)[self.begins]
+
+    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of windows with the same key: the first window of each, and the keys of all.
+
+        The key is the least hash of a few words in the window, so equal windows
+        are in blocks of the same key wherever they stand.
+        """
+        anchors = run_hashes(self.words, ANCHOR_WORDS, BASES[0])
+        keys = sliding_least(anchors, self.window - ANCHOR_WORDS + 1)[self.begins]
+        new = (keys[1:] != keys[:-1]) | (self.texts[1:] != self.texts[:-1])
+        return np.concatenate(([0], np.flatnonzero(new) + 1)), keys
+
+    def numbered(self, starts: pa.Array) -> np.ndarray:
+        """First words of windows, given for each text as a list that counts from its own first word."""
+        sizes = starts.value_lengths().fill_null(0).to_numpy()
+        return starts.flatten().to_numpy() + np.repeat(self.firsts[:-1], sizes)
+
+    def in_blocks(self, starts: pa.Array) -> np.ndarray:
+        """Whether each window is in one of the blocks that begin at ``starts``."""
+        first, _ = self.blocks()
+        chosen = np.isin(self.begins[first], self.numbered(starts))
+        return np.repeat(chosen, np.diff(np.append(first, len(self.begins))))
+
+    def own(self, hashes: np.ndarray) -> np.ndarray:
+        """The hashes made different for each text."""
+        return hashes + self.texts.astype(np.uint64) * np.uint64(BASES[0])
 
 
 def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "text") -> DataFrame:
@@ -99,16 +132,19 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
     texts = docs.select(row_key().alias("row"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch, group in text_groups(batches):
-            found = [(np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64))]
-            for row, text in zip(batch.column("row").to_pylist(), group):
-                if len(words := text.split()) >= window:
-                    starts, keys, content = window_blocks(hashes.words(words), window)
-                    found.append((starts, keys, content, np.full(len(starts), row)))
-            starts, keys, content, rows = map(np.concatenate, zip(*found))
+            found = TextWindows(group, window)
+            if not len(found.begins):
+                continue
+            first, keys = found.blocks()
+            sizes = np.diff(np.append(first, len(keys)))
+            place = (np.arange(len(keys)) - np.repeat(first, sizes)).astype(np.uint64)
+            content = np.add.reduceat(mixed(found.hashes(BASES[1]) + place * np.uint64(BASES[0])), first)
+            text = found.texts[first]
+            start = (found.begins[first] - found.firsts[text]).astype(np.int32)
+            columns = [pa.array(x.view(np.int64)) for x in (keys[first], content)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(content.view(np.int64))],
+                [batch.column("row").take(pa.array(text)), pa.array(start), *columns],
                 ["row", "start", "key", "content"],
             )
 
@@ -126,17 +162,18 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch, group in text_groups(batches):
-            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2)]
-            for row, text, edges in zip(batch.column("row").to_pylist(), group, batch.column("edges")):
-                words = hashes.words(text.split())
-                at = np.flatnonzero(_in_blocks(words, window, edges.values.to_numpy()))
-                both = [run_hashes(words, window, base)[at] for base in BASES]
-                found.append((np.full(len(at), row), at, *both))
-            rows, at, first, second = map(np.concatenate, zip(*found))
+            found = TextWindows(group, window)
+            first, second = found.hashes(BASES[0]), found.hashes(BASES[1])
+            at = np.flatnonzero(found.in_blocks(batch.column("edges")))
+            at = at[np.unique(found.own(first)[at], return_index=True)[1]]  # once for each text
+            text = found.texts[at]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), pa.array(at.astype(np.int32)), pa.array(first.view(np.int64)), pa.array(second.view(np.int64))],
+                [
+                    batch.column("row").take(pa.array(text)),
+                    pa.array((found.begins[at] - found.firsts[text]).astype(np.int32)),
+                    pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)),
+                ],
                 ["row", "start", "first", "second"],
             )
 
@@ -148,27 +185,23 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
     repeated = factors.select("row", "whole").join(matched, "row", "full").toDF(key, "whole", "windows")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch, group in text_groups(batches):
-            counts, removed, kept = [], [], []
-            for text, whole, starts in zip(group, batch.column("whole"), batch.column("windows")):
+            found = TextWindows(group, window)
+            gone = np.zeros(len(found.words), bool)
+            if len(found.begins):
+                repeated = _repeated(found.own(found.hashes(BASES[1])))
+                repeated |= found.in_blocks(batch.column("whole"))
+                repeated |= np.isin(found.begins, found.numbered(batch.column("windows")))
+                gone = _covered(found.begins[repeated], window, len(gone))
+            removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[found.firsts])
+            kept = []
+            for text, n, first in zip(group, removed.tolist(), found.firsts.tolist()):
                 words = text.split()
-                gone = np.zeros(len(words), bool)
-                if len(words) >= window:
-                    values = hashes.words(words)
-                    begins = _repeated_within(run_hashes(values, window, BASES[1]))
-                    if whole.is_valid:
-                        begins |= _in_blocks(values, window, whole.values.to_numpy())
-                    if starts.is_valid:
-                        begins[starts.values.to_numpy()] = True
-                    gone = _covered(begins, window)
-                counts.append(len(words))
-                removed.append(int(gone.sum()))
-                left = [w for w, g in zip(words, gone.tolist()) if not g] if removed[-1] else words
-                kept.append(b" ".join(left))
+                if n:
+                    words = [w for w, g in zip(words, gone[first : first + len(words)].tolist()) if not g]
+                kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())],
+                [batch.column("doc"), pa.array(found.counts), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc", "n_words", "n_removed", "kept_text"],
             )
 
@@ -177,25 +210,18 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
     return whole_docs.join(repeated, key, "left").select("doc", "text", "whole", "windows").mapInArrow(remove, schema)
 
 
-def _in_blocks(words: np.ndarray, window: int, starts: np.ndarray) -> np.ndarray:
-    """Whether each window of a text is in one of the blocks that begin at ``starts``."""
-    begins, _, _ = window_blocks(words, window)
-    chosen = np.isin(begins, starts)
-    return np.repeat(chosen, np.diff(np.append(begins, len(words) - window + 1)))
-
-
-def _repeated_within(windows: np.ndarray) -> np.ndarray:
+def _repeated(values: np.ndarray) -> np.ndarray:
     """Whether each value occurs again in the array."""
-    order = np.argsort(windows, kind="stable")
-    same = windows[order[1:]] == windows[order[:-1]]
-    again = np.zeros(len(windows), bool)
+    order = np.argsort(values, kind="stable")
+    same = values[order[1:]] == values[order[:-1]]
+    again = np.zeros(len(values), bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
     return again
 
 
-def _covered(begins: np.ndarray, window: int) -> np.ndarray:
-    """Words that are in a window which begins where ``begins`` is true."""
-    change = np.zeros(len(begins) + window, np.int64)
-    change[:-window] += begins
-    change[window:] -= begins
+def _covered(begins: np.ndarray, window: int, n_words: int) -> np.ndarray:
+    """Words that are in a window which begins at one of ``begins``."""
+    change = np.zeros(n_words + 1, np.int64)
+    change[begins] += 1
+    change[begins + window] -= 1
     return np.cumsum(change)[:-1] > 0
