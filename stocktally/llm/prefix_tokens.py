@@ -33,6 +33,7 @@ class PrefixCounter:
     """Token counts at the prefixes of texts, as the model file at ``path`` would give them."""
 
     def __init__(self, path: str):
+        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -41,9 +42,12 @@ class PrefixCounter:
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
         )
         self.ranks = {model.id_to_piece(i): -model.get_score(i) for i in plain}
-        #: By the end of a piece, whether it is a whole piece that encodes as itself.
-        self.tails = {piece[i:]: False for piece in self.ranks for i in range(len(piece))}
-        self.tails |= {p: merge_pairs(list(p), self.ranks) == [p] for p in self.ranks}
+        #: Finds the pieces that end at each character. Some never come out of an encoding.
+        self.pieces = Automaton()
+        for piece in self.ranks:
+            if merge_pairs(list(piece), self.ranks) == [piece]:
+                self.pieces.add_word(piece, piece)
+        self.pieces.make_automaton()
         self.fits = Remembered(
             lambda pair: merge_pairs(list(pair[0] + pair[1]), self.ranks) == list(pair)
         )
@@ -51,23 +55,24 @@ class PrefixCounter:
 
     def word_counts(self, word: str) -> list[int]:
         """Tokens of every non-empty prefix of a word."""
-        tails, fits = self.tails, self.fits
-        last, counts = [""], [0]
-        for end in range(1, len(word) + 1):
-            begin, begins = end - 1, []
-            while begin >= 0 and (whole := tails.get(word[begin:end])) is not None:
-                if whole:
-                    begins.append(begin)
-                begin -= 1
-            for begin in reversed(begins):
-                piece = word[begin:end]
-                if not begin or fits[last[begin], piece]:
-                    last.append(piece)
-                    counts.append(counts[begin] + 1)
-                    break
-            else:  # a character that the model writes as bytes
-                last.append(word[end - 1])
-                counts.append(counts[-1] + len(word[end - 1].encode()))
+        fits, last, counts = self.fits, [""], [0]
+
+        def write_as_bytes(stop: int) -> None:
+            """Characters up to ``stop`` that no piece ends with."""
+            for character in word[len(last) - 1 : stop]:
+                last.append(character)
+                counts.append(counts[-1] + len(character.encode()))
+
+        for at, piece in self.pieces.iter(word):
+            if len(last) > at + 1:
+                continue  # the last piece of this prefix is known
+            if len(last) <= at:
+                write_as_bytes(at)
+            begin = at + 1 - len(piece)
+            if not begin or fits[last[begin], piece]:
+                last.append(piece)
+                counts.append(counts[begin] + 1)
+        write_as_bytes(len(word))
         return counts[1:]
 
     def counts(self, text: str) -> np.ndarray:
