@@ -9,6 +9,8 @@ patterns; what is left over goes, longest first, where it fits best.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,6 +31,42 @@ from stocktally.session import materialize
 PATTERNS, STEPS = 8_192, 200
 
 
+#: A word of Latin letters, then marks. Neither is changed by normalisation but for lower case.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?*#$%&|]*)")
+
+
+class WordEncoder:
+    """Token ids of words, as the tokenizer file at ``path`` gives them, remembered by word.
+
+    For tokenizers that lower-case, drop white space, separate letters from marks
+    and are byte-level. Plain words then go straight to the tokenizer's model,
+    which is several times as fast; all others pass through the whole tokenizer.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words, self.letters = Remembered(self._word), Remembered(self._letters)
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if plain := PLAIN_WORD.fullmatch(text):
+            letters, marks = plain.groups()
+            return self.letters[letters.lower()] + (self.words[marks.encode()] if marks else b"")
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, letters: str) -> bytes:
+        if not letters.isascii():
+            letters = self.as_bytes.pre_tokenize_str(letters)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join([self.words[word] for word in text.split()])
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -42,22 +80,17 @@ def token_pieces(
 
     Returns one row per piece: ``row``, ``id``, ``piece``, ``start``, ``length``,
     ``ids_crc32`` and, if asked for, ``ids`` (little-endian unsigned 32-bit). A
-    null or empty text is the end id alone. The tokenizer at ``tokenizer_path``
-    must drop white space, so that words are encoded independently.
+    null or empty text is the end id alone. ``WordEncoder`` says which tokenizers
+    ``tokenizer_path`` may name.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        words = Remembered(
-            lambda w: np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        )
+        encoder = WordEncoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch, texts in text_groups(batches):
             found: list[tuple] = []
             for row, key, text in zip(batch.column("row").to_pylist(), batch.column("id"), texts):
-                ids = b"".join([words[w] for w in text.split()]) + end
+                ids = encoder.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     found.append((row, key.as_py(), piece, at // 4, len(part) // 4, crc32(part), part))
