@@ -4,9 +4,9 @@ The links form a bipartite graph between SKUs and names. Components are
 found by minimum-label propagation: every SKU starts with its own code as
 label; each round, a name takes the smallest label of its SKUs and each SKU
 the smallest label of its names. Both steps are grouped aggregations (min),
-so a name shared by a huge number of SKUs is folded map-side. The loop ends
-when a round changes no label; the number of rounds grows with the longest
-chain of links, not with data volume. Each round's labels are checkpointed
+so a name shared by a huge number of SKUs is folded map-side. A label is a SKU
+with a label of its own, and each SKU then takes that one too, which halves
+the way to the smallest. The loop ends when a round changes no label. Each round's labels are checkpointed
 to the session's shared checkpoint folder, which cuts the lineage.
 """
 
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from stocktally.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def name_links(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct (sku, name) links; names stripped and lower-cased, accents kept."""
@@ -31,23 +29,21 @@ def connected_sku_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     edges = links.checkpoint()
     labels = edges.select("sku").distinct().withColumn("label", F.col("sku")).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         name_label = edges.join(labels, "sku").groupBy("name").agg(F.min("label").alias("label"))
         proposed = edges.join(name_label, "name").groupBy("sku").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "sku", "left").select(
-            "sku",
-            F.least("label", F.coalesce("proposed", F.col("label"))).alias("label"),
-            (F.coalesce("proposed", F.col("label")) < F.col("label")).alias("_changed"),
+        further = labels.select(F.col("sku").alias("label"), F.col("label").alias("further"))
+        # ``least`` passes over nulls; every label is a SKU, so ``further`` is always there.
+        least = F.least("label", "proposed", "further")
+        updated = labels.join(proposed, "sku", "left").join(further, "label").select(
+            "sku", least.alias("label"), (least < F.col("label")).alias("_changed")
         )
         # Each round's labels are checkpointed to the shared folder, so a lost
         # executor never forces a replay of earlier rounds.
         updated = updated.checkpoint()
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")

@@ -42,12 +42,11 @@ FROM staged_adjustments WHERE posted_to_erp = 'Yes' GROUP BY ALL;
 SELECT business_date, sku, sum(adjustment_qty)::BIGINT AS unposted_adjustment_qty, count(*)::BIGINT AS adjustments
 FROM staged_adjustments WHERE posted_to_erp = 'No' GROUP BY ALL;
 -- name: unposted_reasons_by_sku
-SELECT business_date, sku, reasons AS unposted_reasons FROM unposted;
+SELECT business_date, sku, string_agg(reason, '; ' ORDER BY adjustment_id, reason) AS unposted_reasons
+FROM staged_adjustments WHERE posted_to_erp = 'No' GROUP BY ALL;
 -- name: sku_universe
-SELECT u.business_date, u.sku, i.sku IS NOT NULL AS in_inventory, s.sku IS NOT NULL AS has_sales
-FROM universe u
-LEFT JOIN staged_inventory i ON i.business_date = u.business_date AND i.sku = u.sku
-LEFT JOIN sold s ON s.business_date = u.business_date AND s.sku = u.sku;
+SELECT business_date, sku, count(stocked_name) > 0 AS in_inventory, count(sold_name) > 0 AS has_sales
+FROM facts GROUP BY ALL HAVING in_inventory OR has_sales;
 -- name: exceptions
 SELECT * EXCLUDE (in_inventory) FROM reconciliation WHERE reconciliation_status <> 'MATCHED';
 -- name: review_order
@@ -190,12 +189,12 @@ SELECT a.business_date, a.sku, count(*)::BIGINT AS adjustments, sum(adjustment_q
     coalesce(sum(adjustment_qty) FILTER (WHERE posted_to_erp = 'Yes'), 0)::BIGINT AS posted_qty,
     coalesce(sum(adjustment_qty) FILTER (WHERE posted_to_erp = 'No'), 0)::BIGINT AS unposted_qty
 FROM staged_adjustments a
-WHERE NOT EXISTS (SELECT 1 FROM universe u WHERE u.business_date = a.business_date AND u.sku = a.sku)
+WHERE NOT EXISTS (SELECT 1 FROM figures u WHERE u.business_date = a.business_date AND u.sku = a.sku)
 GROUP BY ALL;
 -- name: ignored_adjustment_flags
 SELECT a.business_date, a.sku, count(*)::BIGINT AS adjustments, sum(adjustment_qty)::BIGINT AS ignored_qty,
     list_sort(list(DISTINCT posted_to_erp)) AS flags,
-    EXISTS (SELECT 1 FROM universe u WHERE u.business_date = a.business_date AND u.sku = a.sku) AS in_universe
+    EXISTS (SELECT 1 FROM figures u WHERE u.business_date = a.business_date AND u.sku = a.sku) AS in_universe
 FROM staged_adjustments a WHERE posted_to_erp NOT IN ('Yes', 'No') GROUP BY ALL;
 -- name: product_name_conflicts
 SELECT n.sku, n.names, s.snapshot_name, g.greatest_sales_name,
@@ -333,7 +332,7 @@ WITH dated_sales AS (
         CAST(trim(o.unit_price, $WS) AS DECIMAL(18, 6)) AS unit_price, trim(o.status, $WS) AS status
     FROM order_lines o JOIN accepted_files a ON a.file_id = o.file_id
 ),
-dated_stock AS (
+dated_inventory AS (
     SELECT * FROM (
         SELECT CASE WHEN regexp_full_match(trim(s.snapshot_date, $WS), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                    THEN try_strptime(trim(s.snapshot_date, $WS), '%Y-%m-%d')::DATE END AS business_date,
@@ -355,54 +354,11 @@ dated_adjustments AS (
         trim(j.reason, $WS) AS reason, trim(j.posted_to_erp, $WS) AS posted_to_erp
     FROM stock_adjustments j JOIN accepted_files a ON a.file_id = j.file_id
 ),
-d_sold AS (
-    SELECT business_date, sku, max(product_name) AS product_name, sum(quantity_sold)::BIGINT AS sold_qty,
-        round(sum(quantity_sold * unit_price), 2) AS sales_value
-    FROM dated_sales WHERE status = 'Completed' AND business_date IS NOT NULL GROUP BY ALL
-),
-d_posted AS (
-    SELECT business_date, sku, sum(adjustment_qty)::BIGINT AS qty FROM dated_adjustments
-    WHERE posted_to_erp = 'Yes' AND business_date IS NOT NULL GROUP BY ALL
-),
-d_unposted AS (
-    SELECT business_date, sku, sum(adjustment_qty)::BIGINT AS qty,
-        string_agg(reason, '; ' ORDER BY adjustment_id, reason) AS reasons
-    FROM dated_adjustments WHERE posted_to_erp = 'No' AND business_date IS NOT NULL GROUP BY ALL
-),
-d_universe AS (
-    SELECT business_date, sku FROM dated_stock UNION SELECT business_date, sku FROM d_sold
-),
-d_rows AS (
-    SELECT u.business_date, u.sku,
-        coalesce(i.product_name, s.product_name, 'Unknown SKU') AS product_name,
-        coalesce(i.opening_stock, 0) AS opening_stock, coalesce(i.received_qty, 0) AS received_qty,
-        coalesce(s.sold_qty, 0) AS sold_qty, coalesce(p.qty, 0) AS posted_adjustment_qty,
-        coalesce(i.system_closing_stock, 0) AS system_closing_stock,
-        coalesce(i.warehouse_count, 0) AS warehouse_count,
-        coalesce(s.sales_value, 0)::DECIMAL(38, 2) AS sales_value,
-        coalesce(n.qty, 0) AS unposted_adjustment_qty, coalesce(n.reasons, '') AS unposted_reasons,
-        coalesce(i.opening_stock, 0) + coalesce(i.received_qty, 0) - coalesce(s.sold_qty, 0)
-            + coalesce(p.qty, 0) AS expected_closing_stock,
-        i.sku IS NOT NULL AS in_inventory
-    FROM d_universe u
-    LEFT JOIN dated_stock i ON i.business_date = u.business_date AND i.sku = u.sku
-    LEFT JOIN d_sold s ON s.business_date = u.business_date AND s.sku = u.sku
-    LEFT JOIN d_posted p ON p.business_date = u.business_date AND p.sku = u.sku
-    LEFT JOIN d_unposted n ON n.business_date = u.business_date AND n.sku = u.sku
-)
+$DATED
 SELECT business_date, sku, product_name, opening_stock, received_qty, sold_qty, posted_adjustment_qty,
     system_closing_stock, warehouse_count, sales_value, unposted_adjustment_qty, unposted_reasons,
-    expected_closing_stock, system_closing_stock - expected_closing_stock AS system_variance,
-    warehouse_count - system_closing_stock AS warehouse_variance,
-    CASE
-        WHEN NOT in_inventory THEN 'MISSING_INVENTORY_RECORD'
-        WHEN expected_closing_stock < 0 THEN 'OVERSELL_RISK'
-        WHEN unposted_adjustment_qty <> 0 THEN 'UNPOSTED_WAREHOUSE_ADJUSTMENT'
-        WHEN system_closing_stock <> expected_closing_stock THEN 'SYSTEM_STOCK_MISMATCH'
-        WHEN warehouse_count <> system_closing_stock THEN 'WAREHOUSE_COUNT_MISMATCH'
-        ELSE 'MATCHED'
-    END AS reconciliation_status
-FROM d_rows;
+    expected_closing_stock, system_variance, warehouse_variance, reconciliation_status
+FROM dated_reconciliation WHERE business_date IS NOT NULL;
 -- name: adjustment_posting_lag
 SELECT reason,
     CASE WHEN regexp_full_match(adjustment_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -8,6 +8,7 @@ by the jobs themselves.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from stocktally.functions.text import STRIP_CHARS
@@ -24,7 +25,13 @@ def _text(name: str) -> str:
 
 def shared_definitions() -> str:
     """The common named subqueries: file checks, day decisions, staged inputs, reconciliation."""
-    return _text("accepted_inputs").replace("$WS", _WS_EXPR)
+    return (_text("accepted_inputs").rstrip() + ",\n" + _text("reconciled_figures")).replace("$WS", _WS_EXPR)
+
+
+def _dated_figures() -> str:
+    """The reconciliation's definitions over records grouped by their own dates."""
+    text = re.sub(r"\b(facts|figures|sold|reconciliation)\b", r"dated_\1", _text("reconciled_figures"))
+    return text.replace("staged_", "dated_")
 
 
 def statement(query_sql: str) -> str:
@@ -32,7 +39,7 @@ def statement(query_sql: str) -> str:
     body = "\n".join(
         line for line in shared_definitions().splitlines() if not line.lstrip().startswith("--")
     )
-    query_sql = query_sql.replace("$WS", _WS_EXPR).strip()
+    query_sql = query_sql.replace("$DATED", _dated_figures()).replace("$WS", _WS_EXPR).strip()
     if query_sql.upper().startswith("WITH "):
         # The job's own named subqueries follow the shared ones.
         return "WITH\n" + body.strip() + ",\n" + query_sql[5:] + "\n"

@@ -121,8 +121,8 @@ def test_report_lines(spark):
         f"business_date = DATE'{D1.isoformat()}'"
     )
     text = [r["line"] for r in lines.orderBy("line_no").collect()]
-    assert text[0] == "# Daily Reconciliation Summary"
-    assert "- Sales rows loaded: 2" in text
-    assert "- Reconciled sales value: $11.00" in text
+    assert text[0] == "# Stock check of the day"
+    assert "- Order lines: 2" in text
+    assert "- Value of sales: $11.00" in text
     assert any(t.startswith("| OVERSELL_RISK | 1 | $10.00 |") for t in text)
-    assert text[-2] == "- Confirm physical count mismatches with warehouse operations."
+    assert text[-2] == "- Recount SKUs whose shelves and records differ."
