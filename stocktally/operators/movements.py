@@ -52,10 +52,14 @@ def sales_by_sku(sales: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
 
     ``sales`` must already be filtered to completed sales.
     """
-    return sales.groupBy(*keys).agg(
+    # The greatest text needs a sort. Summing by name first leaves it few rows.
+    by_name = sales.groupBy(*keys, "product_name").agg(
+        F.sum("quantity_sold").alias("sold_qty"), F.sum(line_value()).alias("sales_value")
+    )
+    return by_name.groupBy(*keys).agg(
         F.max("product_name").alias("product_name"),
-        F.sum("quantity_sold").alias("sold_qty"),
-        money(F.sum(line_value())).alias("sales_value"),
+        F.sum("sold_qty").alias("sold_qty"),
+        money(F.sum("sales_value")).alias("sales_value"),
     )
 
 
