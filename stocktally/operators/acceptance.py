@@ -13,12 +13,14 @@ the per-file folding of record checks in :mod:`stocktally.operators.validation`.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.contracts import EXTRACTS, Extract
-from stocktally.operators.validation import file_table
+from stocktally.functions.text import is_blank, strip
+from stocktally.operators.validation import extract_violations, file_table
 from stocktally.session import materialize as materialize_table
 from stocktally.sources.landing import Landing
 
@@ -107,6 +109,56 @@ def validate(landing: Landing, materialize: bool = True) -> Validated:
     return Validated(landing, files, day_acceptance(files))
 
 
+def rejection_reasons(validated: Validated) -> DataFrame:
+    """Everything that keeps the rejected days from being accepted.
+
+    The violations of their current files, in the columns of ``extract_violations``, and
+
+    * ``missing_source``: a feed sent something that day, but not this extract;
+      raw_value names the feed and there is no file_name;
+    * ``key_in_several_files``: a record whose key is also in another current
+      file of its source and day.
+    """
+    rejected = validated.days.where(~F.col("accepted")).select("business_date")
+    files = validated.current_files().join(rejected, "business_date", "left_semi")
+    landing = validated.landing.restricted_to(files.select(*validated.landing.files.columns))
+    parts = [extract_violations(landing)]
+    none = F.lit(None).cast("string")
+    sources = F.array(*[F.lit(e.source) for e in EXTRACTS])
+    sent = files.groupBy("business_date", "feed").agg(F.collect_set("source").alias("sent"))
+    parts.append(
+        sent.select("business_date", "feed", F.explode(F.array_except(sources, "sent")).alias("source")).select(
+            none.alias("file_name"),
+            "business_date",
+            "source",
+            F.lit("missing_source").alias("rule"),
+            none.alias("column_name"),
+            F.lit(None).cast("bigint").alias("record_no"),
+            none.alias("record_key"),
+            F.col("feed").alias("raw_value"),
+        )
+    )
+    for e in EXTRACTS:
+        keyed = (
+            landing.records(e)
+            .where(~is_blank(e.key))
+            .select("file_id", "record_no", strip(e.key).alias("record_key"), F.col(e.key).alias("raw_value"))
+            .join(files.select("file_id", "file_name", "business_date", "source"), "file_id")
+        )
+        shared = (
+            keyed.groupBy("business_date", "record_key")
+            .agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"))
+            .where(F.col("first") != F.col("last"))
+        )
+        parts.append(
+            keyed.join(shared, ["business_date", "record_key"], "left_semi")
+            .withColumn("rule", F.lit("key_in_several_files"))
+            .withColumn("column_name", F.lit(e.key))
+            .select(parts[0].columns)
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def load_counts(validated: Validated) -> DataFrame:
     """Records and files per business date and source over current files, before any filter,
     rejected days included: business_date, source, files, records."""

@@ -24,6 +24,7 @@ from stocktally.contracts import (
     DUPLICATE_KEY,
     EXTRACTS,
     MISSING_COLUMN,
+    PRICE_TYPE,
     Extract,
 )
 from stocktally.functions.text import (
@@ -82,6 +83,14 @@ def numeric_value(extract: Extract, column: str, stripped: Column) -> Column:
     return parse_integer(stripped)
 
 
+def fits(extract: Extract, column: str, stripped: Column) -> Column:
+    """True when a value converts to the type it is staged with. Prices of 13 or more integer
+    digits are numbers but do not fit, and would be staged as null."""
+    if column in extract.decimals:
+        return parse_decimal(stripped, PRICE_TYPE).isNotNull()
+    return parse_integer(stripped).isNotNull()
+
+
 def value_problems(extract: Extract) -> Column:
     """Array of (position, column_name, rule, raw_value) for each bad value of a record.
 
@@ -93,7 +102,7 @@ def value_problems(extract: Extract) -> Column:
         blank = is_blank(c)
         rule = F.when(blank, F.lit(BLANK_VALUE))
         if c in extract.numerics:
-            rule = rule.when(numeric_value(extract, c, strip(c)).isNull(), F.lit(BAD_NUMBER))
+            rule = rule.when(~fits(extract, c, strip(c)), F.lit(BAD_NUMBER))
         items.append(
             F.when(
                 rule.isNotNull(),
@@ -157,7 +166,7 @@ def problem_count(extract: Extract) -> Column:
         value = F.col(c)
         bad = value.isNull() | (value == "")
         if c in extract.numerics:
-            bad = bad | numeric_value(extract, c, value).isNull()
+            bad = bad | ~fits(extract, c, value)
         flag = bad.cast("int")
         total = flag if total is None else total + flag
     return total

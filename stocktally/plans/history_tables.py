@@ -1,51 +1,46 @@
 """Persistent tables maintained day by day: exception history and each SKU's latest status.
 
 Exception history
-    Stored as two day-partitioned tables: the exceptions of each merged day
-    and the list of merged (accepted) days. Merging days overwrites exactly
-    their partitions, so merging a day again with the same inputs changes
-    nothing and other days' rows are never touched. ``first_seen_date`` is
-    derived when the history is read, from the stored days, so re-merging an
-    earlier day is reflected in the runs of every later day.
+    A day store holding the exceptions of each merged (accepted) day. Merging a
+    day again replaces its rows, also when it has no exceptions any more, and
+    never touches other days. ``first_seen_date`` is derived when the history is
+    read, so merging an earlier day again also changes the runs of later days.
 
 Latest status per SKU
     One row per SKU with its latest reconciliation row, plus the dates it was
     seen and in exception. An upsert merges new days into the previous version
     with a full outer join on SKU and writes a new version; the per-SKU date
     sets make reapplying a day idempotent and the result independent of the
-    order in which days are applied. The sets are bounded by the calendar.
+    order in which days are applied; a day applied again with another status
+    counts by its new one. The sets are bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.contracts import MATCHED
 from stocktally.operators.history import exception_runs
 from stocktally.operators.reconcile import RECONCILIATION_SCHEMA, reconciliation_columns
-from stocktally.sinks.tables import overwrite_days, read_days, table_exists
+from stocktally.sinks.tables import DayStore, overwrite_days, table_exists
 
 
 def merge_exception_history(history_dir: str, rows: DataFrame, merged_days: DataFrame) -> None:
     """Merge the reconciliation ``rows`` of ``merged_days`` (accepted days) into the history."""
-    columns = reconciliation_columns()
-    exceptions = rows.where(F.col("reconciliation_status") != MATCHED).select(columns)
-    overwrite_days(exceptions.join(merged_days, "business_date", "left_semi"), f"{history_dir}/exceptions")
-    overwrite_days(merged_days.select("business_date", F.lit(True).alias("merged")), f"{history_dir}/days")
+    store = DayStore(rows.sparkSession, history_dir)
+    run = store.new_run()
+    exceptions = rows.where(F.col("reconciliation_status") != MATCHED).select(reconciliation_columns())
+    overwrite_days(exceptions.join(merged_days, "business_date", "left_semi"), store.path("exceptions", run))
+    store.publish(merged_days, run)
 
 
 def read_exception_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The history: every merged day's exceptions with first_seen_date."""
-    columns = reconciliation_columns()
-    exceptions = read_days(spark, f"{history_dir}/exceptions", RECONCILIATION_SCHEMA)
-    days = read_days(spark, f"{history_dir}/days", "business_date date, merged boolean").select(
-        "business_date", F.lit(True).alias("accepted")
-    )
-    return exception_runs(days, exceptions).select(*columns, "first_seen_date")
-
-
-LATEST_EXTRA = ("seen_dates", "exception_dates")
+    store = DayStore(spark, history_dir)
+    exceptions = store.read("exceptions", RECONCILIATION_SCHEMA)
+    days = store.last().select("business_date", F.lit(True).alias("accepted"))
+    return exception_runs(days, exceptions).select(*reconciliation_columns(), "first_seen_date")
 
 
 def _day_rows_as_latest(rows: DataFrame) -> DataFrame:
@@ -63,7 +58,7 @@ def upsert_latest_status(spark: SparkSession, table_dir: str, rows: DataFrame) -
     """Merge reconciliation ``rows`` (one or more days) into the latest-status table.
 
     Returns the folder of the new version. For each SKU the row of the later
-    business date wins; the date sets are unions, so applying a day twice or in
+    business date wins; the date sets grow by the days applied, so applying a day twice or in
     any order gives the same table.
     """
     incoming = _day_rows_as_latest(rows)
@@ -78,18 +73,19 @@ def upsert_latest_status(spark: SparkSession, table_dir: str, rows: DataFrame) -
         pick_new = F.col("a.row").isNull() | (
             F.col("b.row").isNotNull() & (F.col("b.row.business_date") >= F.col("a.row.business_date"))
         )
+
+        def dates(name: str) -> Column:
+            return F.coalesce(F.col(name), F.array().cast("array<date>"))
+
         merged = a.join(b, "sku", "full").select(
             "sku",
             F.when(pick_new, F.col("b.row")).otherwise(F.col("a.row")).alias("row"),
-            *[
-                F.array_sort(
-                    F.array_union(
-                        F.coalesce(F.col(f"a.{c}"), F.array().cast("array<date>")),
-                        F.coalesce(F.col(f"b.{c}"), F.array().cast("array<date>")),
-                    )
-                ).alias(c)
-                for c in LATEST_EXTRA
-            ],
+            F.array_sort(F.array_union(dates("a.seen_dates"), dates("b.seen_dates"))).alias("seen_dates"),
+            F.array_sort(
+                F.array_union(
+                    F.array_except(dates("a.exception_dates"), dates("b.seen_dates")), dates("b.exception_dates")
+                )
+            ).alias("exception_dates"),
         )
         version = previous_version + 1
     path = f"{versions}/{version:08d}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktally.contracts import ADJUSTMENTS, BY_SOURCE, INVENTORY, SALES
+from stocktally.contracts import ADJUSTMENTS, INVENTORY, SALES, Extract
 from stocktally.operators import by_day
 from stocktally.operators import delivery as dl
 from stocktally.operators import estimates as es
@@ -25,7 +25,7 @@ from stocktally.operators.acceptance import load_counts as _load_counts
 from stocktally.operators.linking import connected_sku_groups, name_links
 from stocktally.operators.staging import current_stripped, staged, staged_schema
 from stocktally.plans.context import Reconciliation
-from stocktally.plans.daily_run import STEPS, Layout, run_daily, run_log
+from stocktally.plans.daily_run import STEPS, run_daily, run_log
 from stocktally.plans.redelivery import published_reconciliation
 from stocktally.plans.history_tables import (
     merge_exception_history as merge_history,
@@ -33,7 +33,7 @@ from stocktally.plans.history_tables import (
     read_latest_status,
     upsert_latest_status,
 )
-from stocktally.session import new_work_dir
+from stocktally.session import materialize, new_work_dir
 from stocktally.sinks.reports import (
     read_exceptions_csv,
     read_summary_csv,
@@ -41,7 +41,7 @@ from stocktally.sinks.reports import (
     write_exceptions_csv,
     write_summary_csv,
 )
-from stocktally.sinks.tables import read_days
+from stocktally.sinks.tables import overwrite_days, read_days
 from stocktally.sources.landing import load_landing, load_status_owners
 
 
@@ -105,17 +105,17 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the sales extract of accepted days as a day-partitioned table; return it read back."""
-    return _staged_table(spark, folder, SALES.source)
+    return _staged_table(spark, folder, SALES)
 
 
 def stage_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the snapshot extract of accepted days as a day-partitioned table; return it read back."""
-    return _staged_table(spark, folder, INVENTORY.source)
+    return _staged_table(spark, folder, INVENTORY)
 
 
 def stage_warehouse_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the adjustment extract of accepted days as a day-partitioned table; return it read back."""
-    return _staged_table(spark, folder, ADJUSTMENTS.source)
+    return _staged_table(spark, folder, ADJUSTMENTS)
 
 
 def filter_completed_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,28 +393,27 @@ def resume_interrupted_run(spark: SparkSession, folder: str, stop_after: str = "
     return run_daily(spark, landing, out)
 
 
-def _staged_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    out = new_work_dir(spark, "daily-run")
-    run_daily(spark, load_landing(spark, folder), out, stop_after="staged")
-    extract = BY_SOURCE[source]
-    return read_days(spark, Layout(out).staged(source), staged_schema(extract))
+def _staged_table(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
+    out = new_work_dir(spark, "staged")
+    overwrite_days(staged(_ctx(spark, folder).validated, extract), out)
+    return read_days(spark, out, staged_schema(extract))
 
 
 def exceptions_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write each accepted day's exception list as CSV in review order; return it read back."""
     ctx = _ctx(spark, folder)
     path = new_work_dir(spark, "exceptions-csv")
-    published = ctx.reconciliation
-    write_exceptions_csv(spark, rp.exceptions(published), ctx.validated.accepted_days(), path)
-    back = read_exceptions_csv(spark, path, published)
-    return back.select("position", *published.columns)
+    found = materialize(rp.exceptions(ctx.reconciliation), "exceptions")
+    write_exceptions_csv(found, ctx.validated.accepted_days(), path)
+    return read_exceptions_csv(spark, path, found).select("position", *found.columns)
 
 
 def summary_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write each accepted day's status summary as CSV; return it read back."""
-    summary = rp.status_summary(_ctx(spark, folder).rows)
+    ctx = _ctx(spark, folder)
     path = new_work_dir(spark, "summary-csv")
-    write_summary_csv(summary, path)
+    summary = materialize(rp.status_summary(ctx.rows), "summary")
+    write_summary_csv(summary, ctx.validated.accepted_days(), path)
     return read_summary_csv(spark, path, summary)
 
 

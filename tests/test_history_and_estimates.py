@@ -63,6 +63,19 @@ def test_history_merge_is_per_day_and_idempotent(spark, out_dir):
         assert (r["sku"], r["first_seen_date"]) in starts
 
 
+def test_corrected_day_replaces_history_and_counts(spark, out_dir):
+    def day(count):
+        files = day_files([sale("SO-1", "S1", 1, "1.00")], [stock("S1", 3, 0, 2, count)])
+        return Reconciliation(landing(spark, files))
+
+    for ctx in (day(1), day(2)):
+        merge_exception_history(out_dir + "/history", ctx.reconciliation, ctx.validated.accepted_days())
+        upsert_latest_status(spark, out_dir + "/latest", ctx.reconciliation)
+    assert read_exception_history(spark, out_dir + "/history").count() == 0
+    (latest,) = read_latest_status(spark, out_dir + "/latest").collect()
+    assert (latest["reconciliation_status"], latest["days_seen"], latest["exception_days"]) == ("MATCHED", 1, 0)
+
+
 def test_latest_status_upsert_order_free(spark, out_dir):
     ctx = _multi_day(spark)
     rows = ctx.reconciliation

@@ -1,18 +1,28 @@
-"""The daily job and its sinks: round trips, reruns, rejected days and restarts."""
+"""The daily job and its sinks: round trips, corrections, rejected and emptied days, restarts, CSV input."""
 
 from __future__ import annotations
 
 import datetime as dt
-import shutil
+import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from builders import DAY, adjustment, day_files, landing, sale, stock
+from stocktally.contracts import ADJUSTMENTS
 from stocktally.operators import reports as rp
+from stocktally.plans import daily_run
 from stocktally.plans.context import Reconciliation
-from stocktally.plans.daily_run import STEPS, Layout, run_daily
-from stocktally.sinks.reports import read_exceptions_csv, write_exceptions_csv
+from stocktally.plans.daily_run import (
+    STEPS,
+    daily_store,
+    read_reconciliation,
+    read_staged,
+    run_daily,
+    run_deliveries,
+)
+from stocktally.sinks.reports import read_exceptions_csv, read_summary_csv, write_exceptions_csv, write_summary_csv
 
 D1, D2 = DAY, DAY + dt.timedelta(days=1)
 
@@ -33,20 +43,19 @@ def _files(d2_ok=True):
     return d1 + d2
 
 
-def _tree(root: str) -> dict[str, list]:
-    """Content per output folder: CSV text, or the sorted rows of Parquet files."""
-    base = Path(root.replace("file:", ""))
-    out: dict[str, list] = {}
-    for p in sorted(base.rglob("*")):
-        if not p.is_file() or p.name.startswith((".", "_")) or "checks" in p.parts:
-            continue
-        key = str(p.parent.relative_to(base))
-        if p.suffix == ".csv":
-            out.setdefault(key, []).append(p.read_text())
-        elif p.suffix == ".parquet":
-            rows = pq.read_table(p).to_pylist()
-            out.setdefault(key, []).extend(sorted(map(repr, rows)))
-    return {k: sorted(v) for k, v in out.items()}
+def _published(spark, root: str) -> dict[tuple[str, str], list]:
+    """What readers see: per table and day, the text or sorted rows of the last accepted run."""
+    out = {}
+    store = daily_store(spark, root)
+    for day in store.last(store.log().where("accepted")).collect():
+        place = f"run={day['run']}/business_date={day['business_date']}"
+        for folder in Path(root).glob(f"**/{place}"):
+            table = str(folder.relative_to(root)).removesuffix("/" + place)
+            content = [p.read_text() for p in sorted(folder.glob("part-*")) if p.suffix != ".parquet"]
+            for p in folder.glob("*.parquet"):
+                content += map(repr, pq.ParquetFile(p).read().to_pylist())
+            out[table, str(day["business_date"])] = sorted(content)
+    return out
 
 
 def _logs(df):
@@ -56,7 +65,7 @@ def _logs(df):
 def test_exceptions_csv_round_trip(spark, out_dir):
     ctx = Reconciliation(landing(spark, _files()))
     published = ctx.reconciliation
-    write_exceptions_csv(spark, rp.exceptions(published), ctx.validated.accepted_days(), out_dir)
+    write_exceptions_csv(rp.exceptions(published), ctx.validated.accepted_days(), out_dir)
     back = read_exceptions_csv(spark, out_dir, published)
     expected = rp.review_order(ctx.rows).select("business_date", "sku", "review_rank").collect()
     got = {(r["business_date"], r["sku"]): r for r in back.collect()}
@@ -71,45 +80,141 @@ def test_exceptions_csv_round_trip(spark, out_dir):
         assert row == original[key]
 
 
-def test_rerun_is_idempotent_and_rejected_day_keeps_old_output(spark, out_dir):
-    good = landing(spark, _files(d2_ok=True))
-    log1 = _logs(run_daily(spark, good, out_dir))
-    assert log1[D1]["accepted"] and log1[D2]["accepted"]
-    first = _tree(out_dir)
-    run_daily(spark, good, out_dir + "-again")
-    assert _tree(out_dir + "-again") == first
-
-    # Rerunning into the same folder skips finished days and changes nothing.
-    run_daily(spark, good, out_dir)
-    assert _tree(out_dir) == first
-
-    # The same days delivered again with a faulty D2, into a folder that already
-    # holds a published D2 (its finished mark removed so the job reruns it):
-    # D2 is rejected, its published reports stay, and D1 is republished unchanged.
-    bad = landing(spark, _files(d2_ok=False))
-    fresh = out_dir + "-second"
-    run_daily(spark, good, fresh)
-    before = _tree(fresh)
-    shutil.rmtree(Layout(fresh).finished.replace("file:", ""))
-    log2 = _logs(run_daily(spark, bad, fresh))
-    assert not log2[D2]["accepted"] and log2[D2]["sales_rows"] is None
-    after = _tree(fresh)
-    for key, content in before.items():
-        if "violations" in key or key.startswith("run_log") or "business_date" not in key:
-            continue
-        assert after[key] == content, key
-    assert any(k.startswith("violations/business_date=" + D2.isoformat()) for k in after)
-
-
-def test_restart_after_each_step_matches_uninterrupted(spark, out_dir):
+def test_summary_csv_is_read_back_and_has_a_header_for_a_day_without_rows(spark, out_dir):
+    ctx = Reconciliation(landing(spark, _files()[:3] + day_files(day=D2)))
+    summary = rp.status_summary(ctx.rows)
+    write_summary_csv(summary, ctx.validated.accepted_days(), out_dir)
+    back = read_summary_csv(spark, out_dir, summary)
+    assert [tuple(r) for r in back.orderBy("position").collect()] == [
+        (D1, 1, "OVERSELL_RISK", 1, 10, 1, 0),
+        (D1, 2, "WAREHOUSE_COUNT_MISMATCH", 1, 1, 0, 1),
+    ]
+    (empty,) = Path(out_dir, f"business_date={D2}").glob("*.csv")
+    assert empty.read_text().startswith("reconciliation_status,sku_count,")
+
+
+def test_same_files_are_not_handled_again(spark, out_dir):
+    land = landing(spark, _files())
+    first = _logs(run_daily(spark, land, out_dir))
+    assert first[D1]["accepted"] and first[D2]["accepted"]
+    assert _logs(run_daily(spark, land, out_dir)) == first
+    assert daily_store(spark, out_dir).log().count() == 2
+
+
+def test_correction_is_accepted_and_fault_keeps_earlier_reports(spark, out_dir):
+    faulty, good = _files(d2_ok=False), _files()
+    log = _logs(run_daily(spark, landing(spark, faulty), out_dir))
+    assert log[D1]["accepted"] and not log[D2]["accepted"] and log[D2]["sales_rows"] is None
+    wrong = spark.read.parquet(f"{out_dir}/violations").collect()
+    assert [(r["rule"], r["raw_value"]) for r in wrong] == [("bad_number", "oops")]
+
+    good[3].revision = 2
+    log = _logs(run_daily(spark, landing(spark, faulty + [good[3]]), out_dir))
+    assert log[D2]["accepted"] and log[D2]["sales_rows"] == 1
+    before = _published(spark, out_dir)
+    assert ("reports/summary_text", str(D2)) in before
+
+    worse = _files(d2_ok=False)[3]
+    worse.revision = 3
+    log = _logs(run_daily(spark, landing(spark, faulty + [good[3], worse]), out_dir))
+    assert not log[D2]["accepted"]
+    assert _published(spark, out_dir) == before
+
+
+def test_rejected_day_lists_missing_extracts_and_keys_in_several_files(spark, out_dir):
+    one = day_files([sale("SO-1", "S1", 1, "1.00")], [stock("S1", 1, 0, 0, 0)])
+    two = day_files([sale(" SO-1", "S2", 1, "1.00")], feed="fd001")[:2]
+    log = _logs(run_daily(spark, landing(spark, one + two), out_dir))
+    wrong = spark.read.parquet(f"{out_dir}/violations").collect()
+    assert sorted((r["rule"], r["source"], r["raw_value"]) for r in wrong) == [
+        ("key_in_several_files", "sales_orders", " SO-1"),
+        ("key_in_several_files", "sales_orders", "SO-1"),
+        ("missing_source", "warehouse_adjustments", "fd001"),
+    ]
+    assert log[DAY]["violation_count"] == 3
+
+
+def test_emptied_extract_replaces_earlier_rows(spark, out_dir):
+    files = day_files(
+        [sale("SO-1", "S1", 1, "1.00")], [stock("S1", 1, 0, 3, 3)], [adjustment("A-1", "S1", 3, "Yes")]
+    )
+    run_daily(spark, landing(spark, files), out_dir)
+    store = daily_store(spark, out_dir)
+    assert read_staged(store, ADJUSTMENTS).count() == 1
+    emptied = day_files(revision=2)[2]
+    run_daily(spark, landing(spark, files + [emptied]), out_dir)
+    assert read_staged(store, ADJUSTMENTS).count() == 0
+    (row,) = read_reconciliation(store).collect()
+    assert (row["posted_adjustment_qty"], row["expected_closing_stock"]) == (0, 0)
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_restart_after_a_step_matches_an_uninterrupted_run(spark, out_dir, step):
+    land = landing(spark, _files())
+    run_daily(spark, land, out_dir, stop_after=step)
+    assert _published(spark, out_dir) == {}
+    resumed = _logs(run_daily(spark, land, out_dir))
+    assert resumed == _logs(run_daily(spark, land, out_dir + "-whole"))
+    assert _published(spark, out_dir) == _published(spark, out_dir + "-whole")
+
+
+def test_days_finished_before_a_failure_are_not_repeated(spark, out_dir, monkeypatch):
     land = landing(spark, _files())
-    whole = _logs(run_daily(spark, land, out_dir + "-whole"))
-    for step in STEPS:
-        folder = f"{out_dir}-{step}"
-        run_daily(spark, land, folder, stop_after=step)
-        resumed = _logs(run_daily(spark, land, folder))
-        assert resumed == whole
-        assert _tree(folder) == _tree(out_dir + "-whole")
+    write = daily_run.write_summary_csv
+    calls = []
+
+    def fails_on_second_day(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("made-up failure")
+        write(*args)
+
+    monkeypatch.setattr(daily_run, "write_summary_csv", fails_on_second_day)
+    with pytest.raises(OSError):
+        run_daily(spark, land, out_dir, days_per_batch=1)
+    assert {day for _, day in _published(spark, out_dir)} == {str(D1)}
+    run_daily(spark, land, out_dir, days_per_batch=1)
+    assert len(calls) == 3
+    assert {day for _, day in _published(spark, out_dir)} == {str(D1), str(D2)}
+
+
+def test_price_too_large_to_stage_rejects_the_day(spark):
+    files = day_files([sale("SO-1", "S1", 1, "2000000000000")], [stock("S1", 1, 0, 0, 0)])
+    (day,) = Reconciliation(landing(spark, files)).days.collect()
+    assert (day["accepted"], day["violation_count"]) == (False, 1)
+
+
+def test_from_csv_files_to_reports(spark, out_dir):
+    folder = Path(tempfile.mkdtemp(prefix="deliveries-"))
+
+    def deliver(name: str, text: str) -> None:
+        (folder / name).write_text(text, encoding="utf-8")
+
+    deliver(
+        "sales_orders_fd000_20250303_r1.csv",
+        "sku,order_id,order_date,product_name,quantity_sold,unit_price,channel,status\n"
+        'SKU-1,SO-1,2025-03-03,"Mug, blue",2,1.50,Online,Completed\n',
+    )
+    deliver(
+        "inventory_snapshot_fd000_20250303_r1.csv",
+        "snapshot_date,sku,product_name,opening_stock,received_qty,system_closing_stock,warehouse_count\n"
+        '2025-03-03,SKU-1,"Mug, blue",5,0,4,4\n',
+    )
+    log = _logs(run_deliveries(spark, str(folder), out_dir))
+    assert not log[D1]["accepted"] and not _published(spark, out_dir)
+
+    deliver(
+        "warehouse_adjustments_fd000_20250303_r1.csv",
+        "adjustment_id,adjustment_date,sku,adjustment_qty,reason,posted_to_erp\n",
+    )
+    log = _logs(run_deliveries(spark, str(folder), out_dir))
+    assert log[D1]["accepted"] and log[D1]["sales_rows"] == 1
+    seen = _published(spark, out_dir)
+    (text,) = seen["reports/summary_text", str(D1)]
+    assert text.startswith("# Stock check of the day\n") and "| SYSTEM_STOCK_MISMATCH | 1 | $3.00 | 1 | 0 |\n" in text
+    (csv,) = seen["reports/exceptions", str(D1)]
+    assert csv.splitlines()[1].startswith('SKU-1,"Mug, blue",5,0,2,0,4,4,3.00,')
+    assert _logs(run_deliveries(spark, str(folder), out_dir)) == log
 
 
 def test_report_lines(spark):
