@@ -148,14 +148,18 @@ def test_emptied_extract_replaces_earlier_rows(spark, out_dir):
     assert (row["posted_adjustment_qty"], row["expected_closing_stock"]) == (0, 0)
 
 
+@pytest.fixture(scope="module")
+def uninterrupted(spark):
+    folder = tempfile.mkdtemp(prefix="stocktally-whole-")
+    return _logs(run_daily(spark, landing(spark, _files()), folder)), _published(spark, folder)
+
+
 @pytest.mark.parametrize("step", STEPS)
-def test_restart_after_a_step_matches_an_uninterrupted_run(spark, out_dir, step):
+def test_restart_after_a_step_matches_an_uninterrupted_run(spark, out_dir, uninterrupted, step):
     land = landing(spark, _files())
     run_daily(spark, land, out_dir, stop_after=step)
     assert _published(spark, out_dir) == {}
-    resumed = _logs(run_daily(spark, land, out_dir))
-    assert resumed == _logs(run_daily(spark, land, out_dir + "-whole"))
-    assert _published(spark, out_dir) == _published(spark, out_dir + "-whole")
+    assert (_logs(run_daily(spark, land, out_dir)), _published(spark, out_dir)) == uninterrupted
 
 
 def test_days_finished_before_a_failure_are_not_repeated(spark, out_dir, monkeypatch):
