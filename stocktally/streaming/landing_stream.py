@@ -21,6 +21,7 @@ from stocktally.contracts import COMPLETED, EXTRACTS, SALES
 from stocktally.functions.text import is_blank, parse_decimal, parse_integer, strip
 from stocktally.operators.movements import money
 from stocktally.operators.validation import extract_violations, file_table
+from stocktally.sinks.tables import DayStore, overwrite_days
 from stocktally.sources.landing import Landing
 
 
@@ -96,55 +97,64 @@ def current_sales_totals(contributions: DataFrame, arrived: DataFrame) -> DataFr
     )
 
 
+CONTRIBUTIONS_SCHEMA = (
+    "file_id bigint, sku string, lines bigint, sold_qty bigint, value decimal(38,6), business_date date"
+)
+ARRIVED_SCHEMA = "file_id bigint, source string, feed string, revision int, business_date date"
+TOTALS_SCHEMA = "business_date date, sku string, lines bigint, sold_qty bigint, sales_value decimal(38,2)"
+
+
 def run_streaming_sales_by_sku(
     spark: SparkSession,
     landing_dir: str,
-    files: DataFrame,
-    records_schema: StructType,
+    files_schema: StructType,
     work_dir: str,
-    files_per_batch: int = 8,
+    files_per_batch: int = 32,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Consume landed sales records in arrival order and keep per-day SKU totals current.
+    """Follow landed sales files in arrival order and keep per-day SKU totals current.
+
+    Streams the file table; a delivery's row lands there after its records. Each
+    batch stores the partial sums of its own files, then computes the totals of
+    the days it touched from the partial sums of those days' current files. A
+    higher revision so retracts the one it replaces, also when it holds no sale
+    or no record at all.
 
-    ``files`` is the file table (file metadata is known when records land).
-    Each batch stores its per-file partial sums; the published totals of the
-    days a batch touched are then recomputed from the partial sums of the
-    current files only, so a higher revision retracts the one it replaces.
-    Returns the published totals after the stream has consumed every file.
+    Returns the totals after the stream has consumed every file.
     ``stop_after_batches`` stops the stream, as a failure would, once that many
     micro-batches have published; running again with the same ``work_dir``
     resumes from the stream checkpoint.
     """
-    contrib_path = f"{work_dir}/contributions"
-    arrived_path = f"{work_dir}/arrived"
-    published_path = f"{work_dir}/published"
-    meta = files.select("file_id", "source", "feed", "business_date", "revision")
+    store = DayStore(spark, work_dir)
+
+    def stored(table: str, schema: str, days: list) -> DataFrame:
+        return spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{work_dir}/{table}").where(
+            F.col("business_date").isin(days)
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        contrib = sales_contributions(batch, meta)
-        _write_batch(contrib, contrib_path, batch_id)
-        arrived_now = meta.join(batch.select("file_id").distinct(), "file_id", "left_semi")
-        _write_batch(arrived_now, arrived_path, batch_id)
-        touched = spark.read.parquet(f"{arrived_path}/batch_id={batch_id}").select("business_date").distinct()
-        all_contrib = spark.read.parquet(contrib_path).drop("batch_id")
-        all_arrived = spark.read.parquet(arrived_path).drop("batch_id")
-        totals = current_sales_totals(all_contrib, all_arrived).join(touched, "business_date", "left_semi")
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("business_date")
-            .parquet(published_path)
+        files = batch.where(F.col("source") == SALES.source).select(
+            "file_id", "source", "feed", "revision", "business_date"
         )
+        # One row per delivered file of this batch.
+        landed = files.collect()
+        if landed:
+            records = landed_records(spark, landing_dir, SALES.table, [r["file_id"] for r in landed])
+            overwrite_days(sales_contributions(records, files), f"{work_dir}/contributions/batch_id={batch_id}")
+            overwrite_days(files, f"{work_dir}/arrived/batch_id={batch_id}")
+            days = sorted({r["business_date"] for r in landed})
+            totals = current_sales_totals(
+                stored("contributions", CONTRIBUTIONS_SCHEMA, days), stored("arrived", ARRIVED_SCHEMA, days)
+            )
+            run = store.new_run()
+            overwrite_days(totals, store.path("totals", run))
+            store.publish(files.select("business_date").distinct(), run)
         if stop_after_batches is not None and batch_id + 1 >= stop_after_batches:
             raise StreamStopped(f"stopped after batch {batch_id}")
 
-    stream = stream_table(spark, landing_dir, SALES.table, records_schema, files_per_batch)
+    stream = stream_table(spark, landing_dir, "extract_files", files_schema, files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), f"{work_dir}/_checkpoint")
-    out = spark.read.parquet(published_path)
-    return out.select(
-        F.col("business_date").cast("date"), "sku", "lines", "sold_qty", "sales_value"
-    )
+    return store.read("totals", TOTALS_SCHEMA)
 
 
 # --- one alert per faulty file ----------------------------------------------------------
