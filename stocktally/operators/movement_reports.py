@@ -51,27 +51,29 @@ def unrecognised_flag_values(current_sales: DataFrame, current_adjustments: Data
 
 
 def cross_file_duplicate_orders(current_sales: DataFrame) -> DataFrame:
-    """Order ids found in current sales files of two or more business dates."""
+    """Order ids found in current sales files of two or more business dates.
+
+    The ids are found by their first and last date alone; only their records are
+    then compared whole.
+    """
+    first, last = F.min("business_date"), F.max("business_date")
+    sent_again = (
+        current_sales.where(F.col("order_id") != "")
+        .groupBy("order_id")
+        .agg(first.alias("first_date"), last.alias("last_date"))
+        .where(F.col("first_date") < F.col("last_date"))
+        .select("order_id")
+    )
     row_value = F.struct(*[F.col(c) for c in SALES.columns])
     return (
-        current_sales.where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
+        current_sales.join(sent_again, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
             F.count_distinct("business_date").alias("days"),
-            F.min("business_date").alias("first_date"),
-            F.max("business_date").alias("last_date"),
+            first.alias("first_date"),
+            last.alias("last_date"),
             F.count(F.lit(1)).alias("records"),
-            F.min(row_value).alias("_lo"),
-            F.max(row_value).alias("_hi"),
-        )
-        .where(F.col("days") >= 2)
-        .select(
-            "order_id",
-            "days",
-            "first_date",
-            "last_date",
-            "records",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            F.min(row_value).eqNullSafe(F.max(row_value)).alias("identical"),
         )
     )
 

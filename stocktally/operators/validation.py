@@ -128,32 +128,37 @@ def value_violation_rows(records: DataFrame, extract: Extract) -> DataFrame:
     )
 
 
+def repeated_keys(records: DataFrame, extract: Extract) -> DataFrame:
+    """The stripped keys on two or more records of a file (file_id, record_key). Blank keys are left out.
+
+    Counts only, so the records are folded map-side without being sorted, also
+    when one key covers a large part of a file.
+    """
+    return (
+        records.where(~is_blank(extract.key))
+        .groupBy("file_id", strip(extract.key).alias("record_key"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select("file_id", "record_key")
+    )
+
+
 def duplicate_keys(records: DataFrame, extract: Extract) -> DataFrame:
     """Keys that repeat within a file: one row per (file_id, record_key) on two or more records.
 
     occurrences counts the records, first_record_no is the smallest record_no and
-    identical tells whether all of them carry equal stripped values. Blank keys are
-    left out. Partial aggregation folds repeats map-side, so a key that covers a
-    large part of a file costs no more than any other.
+    identical tells whether all of them carry equal stripped values. Only records
+    with a repeated key are compared.
     """
-    key = strip(extract.key)
     row_value = F.struct(*[strip(c).alias(c) for c in extract.columns])
     return (
-        records.where(~is_blank(extract.key))
-        .groupBy("file_id", key.alias("record_key"))
+        records.withColumn("record_key", strip(extract.key))
+        .join(repeated_keys(records, extract), ["file_id", "record_key"], "left_semi")
+        .groupBy("file_id", "record_key")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
+            F.min(row_value).eqNullSafe(F.max(row_value)).alias("identical"),
             F.min("record_no").alias("first_record_no"),
-            F.min(row_value).alias("_lo"),
-            F.max(row_value).alias("_hi"),
-        )
-        .where(F.col("occurrences") > 1)
-        .select(
-            "file_id",
-            "record_key",
-            "occurrences",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-            "first_record_no",
         )
     )
 
@@ -295,7 +300,7 @@ def extract_violations(landing: Landing) -> DataFrame:
         values = value_violation_rows(records, e).select(
             "file_id", "rule", "column_name", "record_no", "record_key", "raw_value"
         )
-        repeated = duplicate_keys(records, e).select("file_id", "record_key")
+        repeated = repeated_keys(records, e)
         dups = (
             records.select(
                 "file_id", "record_no", strip(e.key).alias("record_key"), F.col(e.key).alias("raw_value")

@@ -13,6 +13,8 @@ replaces what it wrote before instead of adding to it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +22,8 @@ from pyspark.sql.types import StructType
 from stocktally.contracts import COMPLETED, EXTRACTS, SALES
 from stocktally.functions.text import is_blank, parse_decimal, parse_integer, strip
 from stocktally.operators.movements import money
-from stocktally.operators.validation import extract_violations, file_table
+from stocktally.operators.validation import extract_violations
+from stocktally.session import materialize
 from stocktally.sinks.tables import DayStore, overwrite_days
 from stocktally.sources.landing import Landing
 
@@ -222,10 +225,11 @@ def run_hourly_arrivals(
 
     A stateful streaming aggregation over one-hour tumbling windows of
     arrived_at. No watermark is set, so a late file still updates its hour; the
-    per-file record counts come from a stream-static join with the record
-    tables folded per file.
+    record counts come from a join with the number of records of each file,
+    counted once when the job starts.
     """
-    records = file_table(landing).select("file_id", "records")
+    counts = [landing.records(e).groupBy("file_id").agg(F.count(F.lit(1)).alias("records")) for e in EXTRACTS]
+    records = materialize(reduce(DataFrame.unionByName, counts), "records-per-file")
     files = stream_table(spark, landing_dir, "extract_files", files_schema, files_per_batch)
     counts = (
         files.join(records, "file_id", "left")
