@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm import additive_quality, covering_simhash, digest_merge, pattern_packing, relative_factors
-from stocktally.llm.frames import keep_rows, read_table
+from stocktally.llm.frames import keep_rows, read_table, with_stored_key
 from stocktally.llm.jobs import tokenizer_file
 from stocktally.session import materialize
 
@@ -28,13 +28,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the greatest id."""
-    return keep_rows(docs, digest_merge.exact_duplicates(docs).where("kept"))
+    docs, key = with_stored_key(docs)
+    return keep_rows(docs, digest_merge.exact_duplicates(docs, key_col=key).where("kept"), key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by near fingerprints, keep the one with the least id."""
-    found = covering_simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    return keep_rows(docs, found.where("kept"))
+    docs, key = with_stored_key(docs)
+    found = covering_simhash.near_duplicates(docs, shingle_words=3, radius=2, key_col=key)
+    return keep_rows(docs, found.where("kept"), key)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

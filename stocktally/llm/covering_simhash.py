@@ -107,12 +107,13 @@ def _fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle_words: int, radius: int, id_col: str = "doc_id", text_col: str = "text",
+    key_col: str | None = None,
 ) -> DataFrame:
     """Groups of documents linked, directly or through others, by near fingerprints.
 
-    Fingerprints link if at most ``radius`` bits differ. Returns ``row``, ``id``,
-    ``fingerprint`` (a long), ``component_id`` (the least id of the group) and
+    Fingerprints link if at most ``radius`` bits differ. Returns ``row`` (the
+    row key, from ``key_col`` if given), ``id``, ``fingerprint`` (a long), ``component_id`` (the least id of the group) and
     ``kept`` (true for the one document of each group with the least id), one row
     per document. A text without words, null or not, has fingerprint 0 and links
     like any other. A null id is less than any other. An empty table gives an
@@ -126,7 +127,7 @@ def near_duplicates(
                 [batch.column("row"), batch.column("id"), pa.array(prints.view(np.int64))], ["row", "id", "print"]
             )
 
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = keyed_texts(docs, id_col, text_col, key_col)
     kind = texts.schema["id"].dataType.simpleString()
     found = materialize(texts.mapInArrow(prints_of, f"row long, id {kind}, print long"), "fingerprints")
     distinct = materialize(found.groupBy("print").agg(F.min(F.struct("id", "row")).alias("least")), "distinct-prints")

@@ -31,18 +31,18 @@ def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = RUNS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", runs: int = RUNS, key_col: str | None = None
 ) -> DataFrame:
     """Which document stays for every document: the one with the greatest id of equal texts.
 
-    Returns ``row`` (the row key), ``id``, ``keep_id``, ``copies``, ``kept`` and
+    Returns ``row`` (the row key, from ``key_col`` if given), ``id``, ``keep_id``, ``copies``, ``kept`` and
     ``digest`` (SHA-256, binary), one row per document. A null text counts as
     empty. Of rows repeated with the same id one stays, and a null id is less
     than any other. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     digests = materialize(
-        keyed_texts(docs, id_col, text_col).select(
+        keyed_texts(docs, id_col, text_col, key_col).select(
             "row", "id",
             F.unhex(F.sha2(text, 256)).alias("digest"),
             F.octet_length(text).alias("n_bytes"),

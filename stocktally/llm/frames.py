@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stocktally.session import materialize
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -22,34 +24,36 @@ def free_name(df: DataFrame, wanted: str) -> str:
 def row_key() -> Column:
     """A number for each row that is unique and never null, unlike a document id.
 
-    It follows from the position in the input, so ``df`` has to be a stored
-    table or anything else that Spark reads in the same order again.
+    It follows from how Spark divides the input, so it holds within one job only;
+    see ``with_stored_key``.
     """
     return F.monotonically_increasing_id()
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``row``, ``id`` and ``text`` of the documents, whatever else they carry."""
-    return docs.select(
-        row_key().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
-    )
-
+def with_stored_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents written once with their row key, and the name of its column.
 
-def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents whose row key is in column ``row`` of ``rows``, with their own columns."""
+    Spark may divide the same files otherwise when it reads them again, and then
+    numbers the rows otherwise. Results that are joined back to their documents
+    in a later job need the stored key.
+    """
     key = free_name(docs, "row_key")
-    return docs.withColumn(key, row_key()).join(
-        rows.select(F.col("row").alias(key)), key, "left_semi"
-    ).select(*docs.columns)
+    return materialize(docs.withColumn(key, row_key()), "keyed-rows"), key
 
 
-def replace_text(docs: DataFrame, texts: DataFrame, text_col: str) -> DataFrame:
-    """The documents with the text that ``texts`` (``row``, ``text``) gives for their row key."""
-    key, new = free_name(docs, "row_key"), free_name(docs, "new_text")
-    joined = docs.drop(text_col).withColumn(key, row_key()).join(
-        texts.select(F.col("row").alias(key), F.col("text").alias(new)), key
-    )
-    return joined.select(*[F.col(new).alias(c) if c == text_col else F.col(c) for c in docs.columns])
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, key_col: str | None = None) -> DataFrame:
+    """Columns ``row``, ``id`` and ``text`` of the documents, whatever else they carry.
+
+    ``row`` is the stored key in ``key_col``, or else a new number.
+    """
+    key = F.col(key_col) if key_col else row_key()
+    return docs.select(key.alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+
+def keep_rows(docs: DataFrame, rows: DataFrame, key_col: str) -> DataFrame:
+    """The documents whose stored key is in column ``row`` of ``rows``, without the key."""
+    kept = docs.join(rows.select(F.col("row").alias(key_col)), key_col, "left_semi")
+    return kept.select(*[c for c in docs.columns if c != key_col])
 
 
 #: Rows of one group that a single task numbers; larger groups are split.

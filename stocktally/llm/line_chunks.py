@@ -54,7 +54,7 @@ def without_repeated_chunks(
     Blank chunks stay. A null text counts as one empty line and is returned as
     an empty text; an empty table gives an empty one.
     """
-    texts = _chunks(keyed_texts(docs, id_col, text_col), lines_per_chunk)
+    texts = _chunks(materialize(keyed_texts(docs, id_col, text_col), "keyed-texts"), lines_per_chunk)
     every = F.sequence(F.lit(0), F.size("ends") - 1)
     chunks = (
         texts.select("row", "id", F.posexplode(F.transform(every, _lines_of)).alias("chunk_no", "chunk"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.frames import free_name, row_key
+from stocktally.llm.frames import free_name, with_stored_key
 from stocktally.llm.text_batches import text_groups
 from stocktally.session import materialize
 
@@ -128,8 +128,9 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
     loses none, and repeated rows are copies of each other. An empty table gives
     an empty one.
     """
-    key = free_name(docs, "row_key")
-    texts = docs.select(row_key().alias("row"), F.col(text_col).alias("text"))
+    own = docs.columns
+    docs, key = with_stored_key(docs)
+    texts = docs.select(F.col(key).alias("row"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, group in text_groups(batches):
@@ -182,7 +183,8 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
     again = windows.groupBy("first", "second").count().where("count > 1")
     matched = windows.join(again, ["first", "second"], "left_semi")
     matched = matched.groupBy("row").agg(F.collect_list("start").alias("windows"))
-    repeated = factors.select("row", "whole").join(matched, "row", "full").toDF(key, "whole", "windows")
+    whole, starts = free_name(docs, "whole"), free_name(docs, "windows")
+    repeated = factors.select("row", "whole").join(matched, "row", "full").toDF(key, whole, starts)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, group in text_groups(batches):
@@ -205,9 +207,12 @@ def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "tex
                 ["doc", "n_words", "n_removed", "kept_text"],
             )
 
-    whole_docs = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("text"), row_key().alias(key))
-    schema = whole_docs.select("doc").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return whole_docs.join(repeated, key, "left").select("doc", "text", "whole", "windows").mapInArrow(remove, schema)
+    found = docs.join(repeated, key, "left").select(  # the struct comes after the join, so each text moves once
+        F.struct(*own).alias("doc"), F.col(text_col).alias("text"),
+        F.col(whole).alias("whole"), F.col(starts).alias("windows"),
+    )
+    schema = found.select("doc").schema.add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return found.mapInArrow(remove, schema)
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
