@@ -1,9 +1,9 @@
 """Removal of repeated passages of several lines.
 
-A rolling hash over neighbouring lines decides where a chunk ends, so a
-passage is cut in the same places wherever it stands, whatever lines come
-before it. Chunks of two or more lines that occur again anywhere are removed,
-apart from their first occurrence.
+Every two neighbouring lines are a chunk, so chunks overlap and a passage holds
+the same chunks wherever it stands, whatever lines come before or after it.
+Chunks that occur again anywhere are removed, apart from their first occurrence.
+Together they cover every repeated passage from its first line to its last.
 """
 
 from __future__ import annotations
@@ -14,72 +14,70 @@ from pyspark.sql import functions as F
 from stocktally.llm.frames import keyed_texts
 from stocktally.session import materialize
 
-#: A chunk ends after one line in so many.
-LINES_PER_CHUNK = 4
+#: Where a text is divided; empty lines in a row stay together and count as one line of a chunk.
+LINE_END = r"\n(?:(?=[^\n])|(?<=[^\n]\n))"
 
 
-def _chunks(texts: DataFrame, per_chunk: int) -> DataFrame:
-    """The texts with ``lines`` and ``ends``, the index of the last line of each chunk."""
-    hashes = F.transform("lines", lambda line: F.xxhash64(line))
+def _with_lines(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("lines", F.split("text", LINE_END, -1))
 
-    def ends_here(i: Column) -> Column:
-        rolling = F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i))
-        return (i == F.size("lines") - 1) | (F.pmod(rolling, F.lit(per_chunk)) == 0)
 
-    return (
-        texts.withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
-        .withColumn("hashes", hashes)
-        .withColumn("ends", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), ends_here))
-        .drop("hashes", "text")
-    )
+def _chunk(at: Column) -> Column:
+    return F.concat_ws("\n", F.get("lines", at), F.get("lines", at + 1))
 
 
-def _lines_of(chunk_no: Column) -> Column:
-    start = F.coalesce(F.get("ends", chunk_no - 1) + 1, F.lit(0))
-    return F.slice("lines", start + 1, F.get("ends", chunk_no) - start + 1)
+def _line_count(text: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long")
 
 
-def without_repeated_chunks(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    lines_per_chunk: int = LINES_PER_CHUNK,
-) -> DataFrame:
-    """The documents' texts without repeated chunks of two or more lines.
+def without_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents' texts without repeated passages of two or more lines.
 
     Returns ``row``, ``id``, ``text``, ``n_lines`` (before) and ``n_removed``
     (lines), one row per document. Of equal chunks, also within one document,
-    the one in the document with the least id stays, its first one there.
+    the one in the document with the least id stays, its first one there, unless
+    it overlaps another repeated chunk; the first occurrence of a line always stays.
     Hashes only find candidates: chunks are equal if all their bytes are.
     Blank chunks stay. A null text counts as one empty line and is returned as
     an empty text; an empty table gives an empty one.
     """
-    texts = _chunks(materialize(keyed_texts(docs, id_col, text_col), "keyed-texts"), lines_per_chunk)
-    every = F.sequence(F.lit(0), F.size("ends") - 1)
-    chunks = (
-        texts.select("row", "id", F.posexplode(F.transform(every, _lines_of)).alias("chunk_no", "chunk"))
-        .where(F.size("chunk") > 1)
-        .select(
-            "row", "id", "chunk_no", F.size("chunk").alias("chunk_size"),
-            F.array_join("chunk", "\n").alias("chunk"),
-        )
+    texts = materialize(
+        keyed_texts(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit(""))), "keyed-texts"
+    )
+
+    def hashed(at: Column) -> Column:
+        return F.xxhash64(F.get("lines", at), F.get("lines", at + 1))
+
+    hashes = (
+        _with_lines(texts).where(F.size("lines") > 1)
+        .select("row", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("lines") - 2), hashed)).alias("at", "hash"))
+    )
+    seen_again = hashes.groupBy("hash").count().where("count > 1")
+    places = materialize(
+        hashes.join(seen_again, "hash", "left_semi").groupBy("row").agg(F.collect_list("at").alias("places")),
+        "line-places",
+    )
+    candidates = materialize(
+        _with_lines(texts.join(places, "row"))
+        .select("row", "id", F.inline(F.transform("places", lambda at: F.struct(at.alias("at"), _chunk(at).alias("chunk")))))
         .where(F.col("chunk").rlike(r"\S"))
-        .withColumn("chunk_hash", F.xxhash64("chunk"))
+        .withColumn("hash", F.xxhash64("chunk")),
+        "line-chunks",
     )
-    seen_again = chunks.groupBy("chunk_hash").count().where("count > 1")
-    candidates = materialize(chunks.join(seen_again, "chunk_hash", "left_semi"), "line-chunks")
-    place = F.struct("id", "row", "chunk_no")
-    first = candidates.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
-    removed = (
-        candidates.join(first, ["chunk_hash", "chunk"])
-        .where((F.col("first.row") != F.col("row")) | (F.col("first.chunk_no") != F.col("chunk_no")))
+    first = candidates.groupBy("hash", "chunk").agg(F.min(F.struct("id", "row", "at")).alias("first"))
+    removed = materialize(
+        candidates.join(first, ["hash", "chunk"])
+        .where((F.col("first.row") != F.col("row")) | (F.col("at") > F.col("first.at") + 1))
         .groupBy("row")
-        .agg(F.collect_list("chunk_no").alias("gone"), F.sum("chunk_size").alias("n_removed"))
+        .agg(F.collect_list("at").alias("gone")),
+        "repeated-lines",
     )
-    kept = F.array_except(every, F.coalesce("gone", F.array().cast("array<int>")))
-    return texts.join(removed, "row", "left").select(
-        "row", "id",
-        F.array_join(F.flatten(F.transform(kept, _lines_of)), "\n").alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+    gone = F.coalesce("gone", F.array().cast("array<int>"))
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    kept = F.array_except(every, F.concat(gone, F.transform(gone, lambda at: at + 1)))
+    left = _with_lines(texts.join(removed, "row", "left")).withColumn("kept", kept).select(
+        "row", "id", _line_count("text").alias("n_lines"), F.size("kept").alias("n_kept"),
+        F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n").alias("text"),
     )
+    n_left = F.when(F.col("n_kept") > 0, _line_count("text")).otherwise(0)
+    return left.select("row", "id", "text", "n_lines", (F.col("n_lines") - n_left).alias("n_removed"))

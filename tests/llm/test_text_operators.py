@@ -96,6 +96,26 @@ def test_line_passages_stay_once(spark, nothing):
     assert line_chunks.without_repeated_chunks(nothing).count() == 0
 
 
+def test_repeated_passages_of_any_length_go_whole(spark):
+    rows, own = [], {}
+    for n in range(2, 9):
+        passage = [f"passage {n} line {i}" if i != 3 else "\n" for i in range(n)]
+        for copy in range(3):
+            own[10 * n + copy] = [f"before {n} {copy}", f"after {n} {copy}"][: copy + 1]
+            lines = [*own[10 * n + copy][:1], *passage, *own[10 * n + copy][1:]]
+            rows.append((10 * n + copy, "\n".join(lines), 0, ""))
+        rows.append((10 * n + 9, "\n".join(passage), 0, ""))
+        own[10 * n + 9] = []
+    rows += [(200, "same\nsame\nsame", 0, ""), (201, "passage 5 line 1\nalone", 0, "")]
+    found = {r["id"]: r for r in line_chunks.without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for key, text, *_ in rows:
+        whole = key % 10 == 0 or key > 200
+        expected = text if whole else "\n".join(own[key])
+        assert found[key]["text"] == expected
+        left = expected.count("\n") + 1 if expected else 0
+        assert (found[key]["n_lines"], found[key]["n_removed"]) == (text.count("\n") + 1, text.count("\n") + 1 - left)
+
+
 def test_prefix_counts_are_those_of_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
