@@ -13,8 +13,6 @@ replaces what it wrote before instead of adding to it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +21,6 @@ from stocktally.contracts import COMPLETED, EXTRACTS, SALES
 from stocktally.functions.text import is_blank, parse_decimal, parse_integer, strip
 from stocktally.operators.movements import money
 from stocktally.operators.validation import extract_violations
-from stocktally.session import materialize
 from stocktally.sinks.tables import DayStore, overwrite_days
 from stocktally.sources.landing import Landing
 
@@ -216,37 +213,43 @@ def run_violation_alerts(
 def run_hourly_arrivals(
     spark: SparkSession,
     landing_dir: str,
-    landing: Landing,
     files_schema: StructType,
     work_dir: str,
     files_per_batch: int = 32,
 ) -> DataFrame:
     """Count landed files, their records and zero-byte files per arrival hour and source.
 
-    A stateful streaming aggregation over one-hour tumbling windows of
-    arrived_at. No watermark is set, so a late file still updates its hour; the
-    record counts come from a join with the number of records of each file,
-    counted once when the job starts.
+    Streams the file table; a delivery's row lands there after its records. Each
+    batch counts the records of its own files and stores its sums per one-hour
+    window of arrived_at; the result adds up the batches, so a late file still
+    updates its hour.
     """
-    counts = [landing.records(e).groupBy("file_id").agg(F.count(F.lit(1)).alias("records")) for e in EXTRACTS]
-    records = materialize(reduce(DataFrame.unionByName, counts), "records-per-file")
-    files = stream_table(spark, landing_dir, "extract_files", files_schema, files_per_batch)
-    counts = (
-        files.join(records, "file_id", "left")
-        .groupBy(F.window("arrived_at", "1 hour").alias("w"), "source")
-        .agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum(F.coalesce("records", F.lit(0))).cast("bigint").alias("records"),
-            F.count_if(F.col("byte_count") == 0).alias("zero_byte"),
-        )
-        .select(F.col("w.start").alias("window_start"), "source", "files", "records", "zero_byte")
-    )
-    out_path = f"{work_dir}/hourly"
+    hourly_path = f"{work_dir}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands every window to every batch; the newest batch's
-        # snapshot replaces the previous one.
-        batch.write.mode("overwrite").parquet(out_path)
+        landed = batch.select("file_id", "source").collect()
+        counts = spark.createDataFrame([], "file_id bigint, records bigint")
+        for extract in EXTRACTS:
+            ids = [r["file_id"] for r in landed if r["source"] == extract.source]
+            if ids:
+                # The folders' names hold the file ids, so no other column is read.
+                records = spark.read.schema("file_id bigint").parquet(f"{landing_dir.rstrip('/')}/{extract.table}")
+                of_batch = records.where(F.col("file_id").isin(ids))
+                counts = counts.unionByName(of_batch.groupBy("file_id").agg(F.count(F.lit(1)).alias("records")))
+        hourly = (
+            batch.join(counts, "file_id", "left")
+            .groupBy(F.window("arrived_at", "1 hour").alias("w"), "source")
+            .agg(
+                F.count(F.lit(1)).alias("files"),
+                F.sum(F.coalesce("records", F.lit(0))).alias("records"),
+                F.count_if(F.col("byte_count") == 0).alias("zero_byte"),
+            )
+        )
+        _write_batch(hourly.select(F.col("w.start").alias("window_start"), "source", "files", "records", "zero_byte"),
+                     hourly_path, batch_id)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(handle), f"{work_dir}/_checkpoint")
-    return spark.read.parquet(out_path)
+    stream = stream_table(spark, landing_dir, "extract_files", files_schema, files_per_batch)
+    _run(stream.writeStream.foreachBatch(handle), f"{work_dir}/_checkpoint")
+    return spark.read.parquet(hourly_path).groupBy("window_start", "source").agg(
+        *[F.sum(c).alias(c) for c in ("files", "records", "zero_byte")]
+    )
