@@ -1,11 +1,10 @@
-"""Removal of passages that stand elsewhere, by parsing documents against one another.
-
-This is relative Lempel-Ziv parsing with the whole table as its reference. Every
-text is divided into blocks at content-defined places, and an index by block says
-where else each begins. Text whose blocks only ever occur with the same content
-is one long factor, found without comparing words. Where a factor begins or ends,
-contents differ, and there windows of words are compared one by one, so a passage
-is found exactly, however it is cut into blocks.
+"""Removal of passages that stand elsewhere, by hashes of blocks and windows of words.
+
+Every text is divided into blocks at content-defined places, and an index by
+block says which occur again. Blocks that only ever occur with the same content
+are matched whole, by a hash of their content. Where contents differ, the hashes
+of all windows of words are compared one by one, so a passage is found from its
+first word to its last, however it is cut into blocks.
 """
 
 from __future__ import annotations
