@@ -3,13 +3,14 @@
 Every hash function is one random projection, kept as a sorted array. A query
 opens a window around its own projection in each array and widens all of them
 step by step. Vectors that fall into enough windows are near in most directions
-and are compared exactly. Rows are searched in blocks of bounded size, each with
-its own arrays, and the best of all blocks are merged.
+and are compared exactly. Rows are searched in blocks of bounded size and similar
+vector length, each with its own arrays, and the best of all blocks are merged.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from collections import Counter
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ PROJECTIONS, MARKS = 128, 64
 COLLISIONS = 0.8
 #: Windows widen until so large a share of a block are candidates, and no fewer than 15 times k.
 CANDIDATES = 0.1
+#: Vectors of one block differ in length by this factor at most. Beside a much longer
+#: vector, the others would look alike in every projection.
+LENGTH_BAND = 1.25
 #: Growth of the windows in a step, and the vectors that show where to begin.
 WIDENING, TRIALS = 1.06, 8
 
@@ -35,6 +39,13 @@ def usable(vector: str | Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _length_band(vector: str) -> Column:
+    """Number of the band that the vector's length is in; extreme lengths share the outer bands."""
+    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    bounded = F.greatest(F.least(square, F.lit(1e300)), F.lit(1e-300))
+    return F.round(F.log(bounded) / (2 * log(LENGTH_BAND))).cast("int")
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     flat = vectors.combine_chunks()
     return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
@@ -123,14 +134,22 @@ def nearest(
         there = df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
         return there.where(F.col("id").isNotNull() & usable("vector")).withColumn("length", F.size("vector"))
 
-    rows, asked = taking_part(vectors), taking_part(queries)
-    blocks = max(1, ceil(rows.count() / BLOCK_ROWS))
+    rows, asked = taking_part(vectors).withColumn("band", _length_band("vector")), taking_part(queries)
     query_blocks = max(1, ceil(asked.count() / BLOCK_QUERIES))
+    # The blocks of each band follow those of the bands before it.
+    bands, totals = [], Counter()
+    for length, band, count in rows.groupBy("length", "band").count().collect():
+        bands.append((length, band, totals[length], ceil(count / BLOCK_ROWS)))
+        totals[length] += bands[-1][-1]
+    spark = vectors.sparkSession
+    row_blocks = F.broadcast(spark.createDataFrame(bands, "length int, band int, first int, blocks int"))
+    all_blocks = F.broadcast(spark.createDataFrame(list(totals.items()), "length int, blocks int"))
+
+    def part(n: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), n).cast("int")
 
-    def dealt(df: DataFrame, own: str, n: int, other: str, times: int) -> DataFrame:
-        """Rows in ``n`` blocks, each block repeated for every block of the other side."""
-        every = F.explode(F.sequence(F.lit(0), F.lit(times - 1)))
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")).withColumn(other, every)
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -148,8 +167,13 @@ def nearest(
         return pa.table(dict(zip(("query_id", "id", "score"), columns)))
 
     keys = ["length", "block", "query_block"]
-    block_rows = dealt(rows, "block", blocks, "query_block", query_blocks).groupBy(*keys)
-    block_queries = dealt(asked, "query_block", query_blocks, "block", blocks).groupBy(*keys)
+    block_rows = rows.join(row_blocks, ["length", "band"]).select(
+        "id", "vector", "length", (F.col("first") + part(F.col("blocks"))).alias("block"),
+        every(F.lit(query_blocks)).alias("query_block"),
+    ).groupBy(*keys)
+    block_queries = asked.join(all_blocks, "length").select(
+        "id", "vector", "length", every(F.col("blocks")).alias("block"), part(F.lit(query_blocks)).alias("query_block")
+    ).groupBy(*keys)
     found = block_rows.cogroup(block_queries).applyInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -219,3 +219,17 @@ def test_nearest_vectors_are_found(spark):
     assert len(found) == 150 and hits >= 0.9 * 1500
     assert found[100] == [7, *range(101, 110)]
     assert collision_search.nearest(table.limit(0), table.limit(0), 10).count() == 0
+
+
+def test_one_long_vector_does_not_hide_the_neighbours_of_others(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((40, 32))[np.arange(4000) % 40] + 0.3 * rng.standard_normal((4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[1] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collision_search.nearest(table, table.where("vec_id % 40 = 0"), 10).select("query_id", "id").collect()
+    expected = set()
+    for i in range(0, 4000, 40):
+        order = np.argsort(-(vectors @ vectors[i]))
+        expected |= {(i, j) for j in order[order != i][:10].tolist()}
+    assert len(found) == 1000 and len(expected & set(map(tuple, found))) >= 900
