@@ -1,6 +1,7 @@
 """The training-data operators applied to the tables of a data folder.
 
-Each job takes the session and the folder and returns its whole result.
+Each job takes the session and the folder, or the documents themselves, and
+returns its whole result.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from stocktally.llm import (
     pattern_packing,
     prefix_tokens,
     relative_factors,
+    spelling_variants,
+    tree_bpe,
+    word_runs,
 )
 from stocktally.llm.frames import read_table
 
@@ -111,6 +115,39 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_by_vocabulary_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of every document by a ``tokenizer.json`` vocabulary and the text decoded from them, as digests."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    encoded = tree_bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return tree_bpe.decode_ids(encoded, vocabulary).select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """For every document, its most repetitive run of words, and digests of all runs and of the text without them."""
+    found = word_runs.collapse_runs(docs, min_words=24, min_repeats=3)
+    ranked = F.transform("runs", lambda r: F.struct(-r["length"] / r["period"], r["start"], r["period"], r["length"]))
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("best")
+    return found.withColumn("best", F.array_min(ranked)).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"),
+        best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"),
+        F.sha2("kept_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Words of 7 letters or more that occur twice, with the common form ten times as frequent."""
+    found = spelling_variants.spelling_variants(docs, min_length=7, min_count=2, ratio=10)
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
 def _held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for testing."""
     return F.crc32(doc_id.cast("string")) % 3 == 1

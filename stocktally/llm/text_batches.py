@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from sys import getsizeof
 
 import pyarrow as pa
 
 #: Bytes of text that an operator works on at once; a longer text is a group of its own.
 GROUP_BYTES = 2_000_000
-#: Distinct arguments whose result a worker remembers.
-REMEMBERED = 600_000
+#: Memory that a worker spends on remembered results.
+REMEMBERED_BYTES = 240_000_000
+#: What an entry of a dictionary takes beside its key and value.
+ENTRY_BYTES = 100
 
 
 def text_groups(
@@ -29,18 +32,27 @@ def text_groups(
 
 
 class Remembered(dict):
-    """Results of a function by argument; those not asked for lately are forgotten."""
+    """Results of a function by argument; those not asked for lately are forgotten.
 
-    def __init__(self, function: Callable, limit: int = REMEMBERED):
+    Keys and values together take at most ``limit`` bytes, however long they are.
+    """
+
+    def __init__(self, function: Callable, limit: int = REMEMBERED_BYTES):
         super().__init__()
         self.function, self.limit, self.older = function, limit // 2, {}
+        self.taken = 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
         value = self.older.get(key)
         if value is None:
             value = self.function(key)
+        size = getsizeof(key) + getsizeof(value) + ENTRY_BYTES
+        if size > self.limit:
+            return value
+        if self.taken + size > self.limit:
+            self.older = dict(self)
+            self.clear()
+            self.taken = 0
+        self.taken += size
         self[key] = value
         return value
