@@ -68,13 +68,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
 
     Cuts the lineage in one job (a reliable checkpoint computes its input twice)
-    and survives the loss of any executor. Meant for small, reused tables.
+    and survives the loss of any executor. Readers that filter on the text column
+    ``partition_by`` read only the matching folders.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    if partition_by is None:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    df.write.partitionBy(partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
