@@ -26,7 +26,8 @@ from stocktally.operators.linking import connected_sku_groups, name_links
 from stocktally.operators.staging import current_stripped, staged, staged_schema
 from stocktally.plans.context import Reconciliation
 from stocktally.plans.daily_run import STEPS, run_daily, run_log
-from stocktally.plans.redelivery import published_reconciliation
+from stocktally.plans.redelivery import arrivals_store, read_published, rerun_arrivals
+from stocktally.plans.redelivery import restated_results as restated_since_first
 from stocktally.plans.history_tables import (
     merge_exception_history as merge_history,
     read_exception_history,
@@ -41,7 +42,7 @@ from stocktally.sinks.reports import (
     write_exceptions_csv,
     write_summary_csv,
 )
-from stocktally.sinks.tables import overwrite_days, read_days
+from stocktally.sinks.tables import DayStore, overwrite_days, read_days
 from stocktally.sources.landing import load_landing, load_status_owners
 
 
@@ -485,6 +486,17 @@ def product_name_sku_groups(spark: SparkSession, folder: str) -> DataFrame:
     return connected_sku_groups(spark, name_links(ctx.sales, ctx.inventory))
 
 
+def _rerun_store(spark: SparkSession, folder: str) -> DayStore:
+    store = arrivals_store(spark, new_work_dir(spark, "reruns"))
+    rerun_arrivals(load_landing(spark, folder), store)
+    return store
+
+
 def rerun_after_redelivery(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciliation published after every arrival, each day as of its last accepted rerun."""
-    return published_reconciliation(load_landing(spark, folder))
+    return read_published(_rerun_store(spark, folder))
+
+
+def restated_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results that changed after their day was first published, so figures reported since can be corrected."""
+    return restated_since_first(_rerun_store(spark, folder))

@@ -21,20 +21,24 @@ The day is published as of its last accepted arrival, from the files current
 at that point. Every window here is per day, per slot or per key, so its size
 is bounded by the files of one day, never by the number of records.
 
-Running the job again after more files arrived recomputes only from the
-arrivals themselves, so a stopped job resumes by simply running again: no
-arrival is rerun twice in effect and none is lost.
+``rerun_arrivals`` keeps the publications in a store. Its log names the files that
+each day was published from, so a further call handles only days with new files,
+and a stopped job goes on with the days it had not published. Each day's first
+publication is kept beside its last, to show what was restated since.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocktally.contracts import ADJUSTMENTS, EXTRACTS, INVENTORY, SALES
-from stocktally.operators.reconcile import reconcile_rows, reconciliation_columns
+from stocktally.operators.reconcile import RECONCILIATION_SCHEMA, reconcile_rows, reconciliation_columns
 from stocktally.operators.staging import stage_records
 from stocktally.operators.validation import all_key_counts, file_table
+from stocktally.plans.daily_run import DAYS_PER_BATCH, changed_days
+from stocktally.session import materialize
+from stocktally.sinks.tables import DayStore, overwrite_days
 from stocktally.sources.landing import Landing
 
 ORDER = ["arrived_at", "file_id"]
@@ -131,9 +135,8 @@ def cross_file_deltas(arrived: DataFrame, counts: dict[str, DataFrame]) -> DataF
     return out.groupBy("business_date", "k").agg(F.sum("delta").alias("delta_cross"))
 
 
-def published_files(landing: Landing, cutoff: Column | None = None) -> DataFrame:
-    """The files each day is published from: per slot, the current file as of the day's last
-    accepted arrival (file_id, business_date, feed, source). Days never accepted are absent."""
+def arrival_steps(landing: Landing, cutoff: Column | None = None) -> DataFrame:
+    """The numbered arrivals with ``accepted``, whether the day's rerun on that arrival is."""
     counts = all_key_counts(landing)
     arrived = arrivals(file_table(landing, counts), cutoff)
     deltas = cross_file_deltas(arrived, counts)
@@ -145,24 +148,104 @@ def published_files(landing: Landing, cutoff: Column | None = None) -> DataFrame
         - F.col("first_of_slot").cast("int")
         + F.coalesce("delta_cross", F.lit(0)),
     )
-    scored = steps.withColumn("violation_count", F.sum("_delta").over(_running(by_day)))
-    last_accepted = scored.where(F.col("violation_count") == 0).groupBy("business_date").agg(
-        F.max("k").alias("k_published")
+    return steps.select(*arrived.columns, (F.sum("_delta").over(_running(by_day)) == 0).alias("accepted"))
+
+
+def published_days(steps: DataFrame) -> DataFrame:
+    """Per day ever accepted, the arrivals that led to its first and its last publication."""
+    arrival = F.struct("k", "arrived_at")
+    return steps.where("accepted").groupBy("business_date").agg(
+        F.min(arrival).alias("first"), F.max(arrival).alias("last")
     )
-    upto = arrived.join(last_accepted, "business_date").where(F.col("k") <= F.col("k_published"))
-    chosen = upto.groupBy("business_date", "source", "feed").agg(
+
+
+def published_files(steps: DataFrame, days: DataFrame) -> DataFrame:
+    """The files that were current on arrival ``k`` of each of ``days``: file_id, business_date, feed, source."""
+    upto = steps.join(days.select("business_date", F.col("k").alias("k_published")), "business_date")
+    chosen = upto.where(F.col("k") <= F.col("k_published")).groupBy("business_date", "source", "feed").agg(
         F.max(F.struct("revision", "file_id")).alias("_v")
     )
     return chosen.select(F.col("_v.file_id").alias("file_id"), "business_date", "feed", "source")
 
 
-def published_reconciliation(landing: Landing, cutoff: Column | None = None) -> DataFrame:
-    """The reconciliation published after all arrivals (up to ``cutoff``), one row per published
-    day and SKU, with the columns and rules of the daily reconciliation."""
-    files = published_files(landing, cutoff)
+def _reconciled(landing: Landing, files: DataFrame) -> DataFrame:
     inputs = {
         e.source: stage_records(landing.records(e), files.where(F.col("source") == e.source), e)
         for e in EXTRACTS
     }
     rows = reconcile_rows(inputs[SALES.source], inputs[INVENTORY.source], inputs[ADJUSTMENTS.source])
     return rows.select(reconciliation_columns())
+
+
+def published_reconciliation(landing: Landing, cutoff: Column | None = None) -> DataFrame:
+    """The reconciliation published after all arrivals (up to ``cutoff``), one row per published
+    day and SKU, with the columns and rules of the daily reconciliation."""
+    steps = arrival_steps(landing, cutoff)
+    return _reconciled(landing, published_files(steps, published_days(steps).select("business_date", "last.k")))
+
+
+def arrivals_store(spark: SparkSession, output_dir: str) -> DayStore:
+    """What ``rerun_arrivals`` publishes. Its log has a row for each day handled, accepted or not."""
+    return DayStore(
+        spark, output_dir,
+        "inputs string, republished boolean, first_published_at timestamp_ntz, last_published_at timestamp_ntz",
+    )
+
+
+def rerun_arrivals(
+    landing: Landing, store: DayStore, days_per_batch: int = DAYS_PER_BATCH, stop_after_batches: int | None = None
+) -> None:
+    """Publish every day with files that it was not yet handled with, as of its last accepted arrival.
+
+    ``stop_after_batches`` stops the job early, as an interruption would; the next
+    call finishes the work.
+    """
+    todo = changed_days(landing.files, store)
+    for begin in range(0, len(todo), days_per_batch)[:stop_after_batches]:
+        some, run = todo[begin : begin + days_per_batch], store.new_run()
+        days = store.spark.createDataFrame(some, "business_date date, inputs string")
+        of_days = landing.of_days([day["business_date"] for day in some])
+        # One row per delivered file; both publications start from it.
+        steps = materialize(arrival_steps(of_days), "arrival-steps")
+        published = published_days(steps).withColumn("republished", F.col("first.k") < F.col("last.k"))
+        for name, chosen in (("last", published), ("first", published.where("republished"))):
+            files = published_files(steps, chosen.select("business_date", f"{name}.k"))
+            overwrite_days(_reconciled(of_days, files), store.path(name, run))
+        times = [F.col(f"{name}.arrived_at").alias(f"{name}_published_at") for name in ("first", "last")]
+        log = published.select("business_date", "republished", *times)
+        store.publish(days.join(log, "business_date", "left"), run)
+
+
+def read_published(store: DayStore) -> DataFrame:
+    """The reconciliation in place: each day as of its last accepted arrival."""
+    return store.read("last", RECONCILIATION_SCHEMA)
+
+
+RESTATED = ("sold_qty", "sales_value", "system_variance", "warehouse_variance")
+
+
+def restated_results(store: DayStore) -> DataFrame:
+    """Results that are not those of their day's first publication, with both versions of their main figures.
+
+    A SKU in only one of the two publications has nulls for the other.
+    """
+    log = store.log()
+    latest = store.last(log).select("business_date", "run", "republished", "first_published_at", "last_published_at")
+    days = latest.where("republished").drop("run", "republished")
+    # The last run of a day holds both of its publications.
+    again = log.join(latest.where("republished").select("business_date", "run"), ["business_date", "run"], "left_semi")
+
+    def version(name: str) -> DataFrame:
+        rows = store.read(name, RECONCILIATION_SCHEMA, again)
+        return rows.select("business_date", "sku", F.struct(*rows.columns).alias(name))
+
+    both = version("first").join(version("last"), ["business_date", "sku"], "full")
+    figures = [
+        F.col(f"{name}.{column}").alias(f"{name}_{column.removeprefix('reconciliation_')}")
+        for column in ("reconciliation_status", *RESTATED) for name in ("first", "last")
+    ]
+    return (
+        both.where(~F.col("first").eqNullSafe(F.col("last")))
+        .join(days, "business_date")
+        .select("business_date", "sku", "first_published_at", "last_published_at", *figures)
+    )

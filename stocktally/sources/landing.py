@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktally.contracts import EXTRACTS, Extract
 
@@ -41,6 +42,19 @@ class Landing:
             **{e.table: self.records(e).join(ids, "file_id", "left_semi") for e in EXTRACTS},
         )
 
+    def of_days(self, days: list) -> "Landing":
+        """Only the files of the given business dates and their records.
+
+        File ids follow arrival, so those of a few days lie close together. Their
+        range is a filter of the scans, which then skip the records of other days.
+        """
+        files = self.files.where(F.col("business_date").isin(days))
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        near = Landing(
+            self.files, **{e.table: self.records(e).where(F.col("file_id").between(first, last)) for e in EXTRACTS}
+        )
+        return near.restricted_to(files)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
