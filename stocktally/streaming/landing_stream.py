@@ -5,6 +5,10 @@ The landing folder holds one sub-folder per landing table (``extract_files``,
 CSV adds Parquet files to them, in arrival order. The jobs read those
 folders with Structured Streaming, one or more deliveries per micro-batch.
 
+A delivery's records and its row in ``extract_files`` may land in any order. Both
+are followed as streams: whatever lands names its file, and the job works that
+file out again from all that has landed of it. The newest result of a file counts.
+
 Exactly-once results after a restart come from two things: the stream's
 checkpoint records which files each batch consumed, and every batch writes
 its output under ``batch_id=<id>`` with overwrite, so a replayed batch
@@ -13,11 +17,13 @@ replaces what it wrote before instead of adding to it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktally.contracts import COMPLETED, EXTRACTS, SALES
+from stocktally.contracts import COMPLETED, EXTRACTS, SALES, Extract
 from stocktally.functions.text import is_blank, parse_decimal, parse_integer, strip
 from stocktally.operators.movements import money
 from stocktally.operators.validation import extract_violations
@@ -37,6 +43,33 @@ def stream_table(
     )
 
 
+def stream_landed_ids(
+    spark: SparkSession, landing_dir: str, tables: list[str], files_per_batch: int
+) -> DataFrame:
+    """``file_id`` of every row that lands in one of the tables.
+
+    The tables' folders are named by file id, so no column is read for it.
+    """
+    schema = StructType().add("file_id", "long")
+    return reduce(
+        DataFrame.union, [stream_table(spark, landing_dir, table, schema, files_per_batch) for table in tables]
+    )
+
+
+def landed_rows(
+    spark: SparkSession, landing_dir: str, table: str, ids: list[int], schema: StructType | str
+) -> DataFrame:
+    """The rows of the given delivered files; only those files' folders are read."""
+    rows = spark.read.schema(schema).parquet(f"{landing_dir.rstrip('/')}/{table}")
+    return rows.where(F.col("file_id").isin(ids))
+
+
+def landed_records(spark: SparkSession, landing_dir: str, extract: Extract, ids: list[int]) -> DataFrame:
+    """The records of the given delivered files."""
+    texts = ", ".join(f"{column} string" for column in extract.columns)
+    return landed_rows(spark, landing_dir, extract.table, ids, f"file_id bigint, record_no bigint, {texts}")
+
+
 class StreamStopped(RuntimeError):
     """Raised when a stream job is stopped on purpose after a number of micro-batches."""
 
@@ -79,15 +112,18 @@ def sales_contributions(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def current_sales_totals(contributions: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Totals per business date and SKU over the current file of each slot among arrived files."""
-    version = F.struct("revision", "file_id")
+    """Totals per business date and SKU over the current file of each slot among arrived files.
+
+    Of a file that was worked out in several batches, the last one counts.
+    """
+    version = F.struct("revision", "file_id", "batch_id")
     current = (
         arrived.groupBy("source", "feed", "business_date")
         .agg(F.max(version).alias("_v"))
-        .select(F.col("_v.file_id").alias("file_id"))
+        .select("_v.file_id", "_v.batch_id")
     )
     return (
-        contributions.join(current, "file_id", "left_semi")
+        contributions.join(current, ["file_id", "batch_id"], "left_semi")
         .groupBy("business_date", "sku")
         .agg(
             F.sum("lines").alias("lines"),
@@ -114,11 +150,11 @@ def run_streaming_sales_by_sku(
 ) -> DataFrame:
     """Follow landed sales files in arrival order and keep per-day SKU totals current.
 
-    Streams the file table; a delivery's row lands there after its records. Each
-    batch stores the partial sums of its own files, then computes the totals of
-    the days it touched from the partial sums of those days' current files. A
-    higher revision so retracts the one it replaces, also when it holds no sale
-    or no record at all.
+    Streams the sales records and the file table. Each batch stores the partial
+    sums of the files of which something landed, then computes the totals of the
+    days it touched from the partial sums of those days' current files. A higher
+    revision so retracts the one it replaces, also when it holds no sale or no
+    record at all.
 
     Returns the totals after the stream has consumed every file.
     ``stop_after_batches`` stops the stream, as a failure would, once that many
@@ -133,13 +169,15 @@ def run_streaming_sales_by_sku(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(F.col("source") == SALES.source).select(
+        # One id per delivered file of this batch.
+        ids = [r["file_id"] for r in batch.distinct().collect()]
+        files = landed_rows(spark, landing_dir, "extract_files", ids, files_schema)
+        files = files.where(F.col("source") == SALES.source).select(
             "file_id", "source", "feed", "revision", "business_date"
         )
-        # One row per delivered file of this batch.
         landed = files.collect()
         if landed:
-            records = landed_records(spark, landing_dir, SALES.table, [r["file_id"] for r in landed])
+            records = landed_records(spark, landing_dir, SALES, [r["file_id"] for r in landed])
             overwrite_days(sales_contributions(records, files), f"{work_dir}/contributions/batch_id={batch_id}")
             overwrite_days(files, f"{work_dir}/arrived/batch_id={batch_id}")
             days = sorted({r["business_date"] for r in landed})
@@ -152,7 +190,7 @@ def run_streaming_sales_by_sku(
         if stop_after_batches is not None and batch_id + 1 >= stop_after_batches:
             raise StreamStopped(f"stopped after batch {batch_id}")
 
-    stream = stream_table(spark, landing_dir, "extract_files", files_schema, files_per_batch)
+    stream = stream_landed_ids(spark, landing_dir, [SALES.table, "extract_files"], files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), f"{work_dir}/_checkpoint")
     return store.read("totals", TOTALS_SCHEMA)
 
@@ -173,12 +211,6 @@ def file_alerts(landing: Landing) -> DataFrame:
     )
 
 
-def landed_records(spark: SparkSession, landing_dir: str, table: str, file_ids: list[int]) -> DataFrame:
-    """The records of the given landed files; the landing folders are partitioned by file_id,
-    so only those files are read."""
-    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}").where(F.col("file_id").isin(file_ids))
-
-
 def run_violation_alerts(
     spark: SparkSession,
     landing_dir: str,
@@ -186,25 +218,30 @@ def run_violation_alerts(
     work_dir: str,
     files_per_batch: int = 32,
 ) -> DataFrame:
-    """Raise one alert per faulty file as its file row lands; returns all alerts raised.
+    """Raise one alert per faulty file as it lands; returns all alerts raised.
 
-    Each batch checks only the files that arrived in it, reading just their
-    records from the landing folders.
+    Streams the record tables and the file table. Each batch checks the files of
+    which something landed, reading just their records. If more of a file lands
+    later, its alert is replaced, so there is one for each faulty file, which
+    counts all violations that have landed.
     """
     alerts_path = f"{work_dir}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The ids of one batch's files are few (at most files_per_batch).
-        ids = [r["file_id"] for r in batch.select("file_id").collect()]
+        # The ids of one batch's files are few (at most files_per_batch of each table).
+        ids = [r["file_id"] for r in batch.distinct().collect()]
         landing = Landing(
-            batch,
-            **{e.table: landed_records(spark, landing_dir, e.table, ids) for e in EXTRACTS},
+            landed_rows(spark, landing_dir, "extract_files", ids, files_schema),
+            **{e.table: landed_records(spark, landing_dir, e, ids) for e in EXTRACTS},
         )
         _write_batch(file_alerts(landing), alerts_path, batch_id)
 
-    stream = stream_table(spark, landing_dir, "extract_files", files_schema, files_per_batch)
+    tables = [*[e.table for e in EXTRACTS], "extract_files"]
+    stream = stream_landed_ids(spark, landing_dir, tables, files_per_batch)
     _run(stream.writeStream.foreachBatch(handle), f"{work_dir}/_checkpoint")
-    return spark.read.parquet(alerts_path).drop("batch_id")
+    alerts = spark.read.parquet(alerts_path)
+    last = alerts.groupBy("file_name").agg(F.max_by(F.struct(*alerts.columns), "batch_id").alias("alert"))
+    return last.select("alert.*").drop("batch_id")
 
 
 # --- files and records landed per hour --------------------------------------------------
