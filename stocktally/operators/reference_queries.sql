@@ -365,3 +365,81 @@ SELECT reason,
         THEN (business_date - try_strptime(adjustment_date, '%Y-%m-%d')::DATE)::INTEGER END AS lag_days,
     count(*)::BIGINT AS adjustments, sum(adjustment_qty)::BIGINT AS net_qty, count(DISTINCT sku)::BIGINT AS skus
 FROM staged_adjustments WHERE posted_to_erp = 'Yes' GROUP BY ALL;
+-- name: stale_extract_check
+WITH dated_files AS (
+    SELECT file_id, source, feed, business_date,
+        lag(file_id) OVER (PARTITION BY source, feed ORDER BY business_date) AS previous_file_id
+    FROM current_files
+),
+plain_records AS (
+    SELECT file_id, trim(order_date, $WS) AS own_date,
+        [trim(x, $WS) FOR x IN [order_id, order_date, sku, product_name, quantity_sold, unit_price, channel, status]] AS contents
+    FROM order_lines
+    UNION ALL
+    SELECT file_id, trim(snapshot_date, $WS), [trim(x, $WS) FOR x IN
+        [snapshot_date, sku, product_name, opening_stock, received_qty, system_closing_stock, warehouse_count]]
+    FROM stock_snapshots
+    UNION ALL
+    SELECT file_id, trim(adjustment_date, $WS), [trim(x, $WS) FOR x IN
+        [adjustment_id, adjustment_date, sku, adjustment_qty, reason, posted_to_erp]]
+    FROM stock_adjustments
+),
+-- The nth equal record of a file repeats the nth of the file before.
+numbered_records AS (
+    SELECT *, hash(contents) AS content_hash, row_number() OVER (PARTITION BY file_id, contents) AS nth FROM plain_records
+)
+SELECT f.file_id, f.source, f.feed, f.business_date, f.previous_file_id, count(r.file_id)::BIGINT AS records,
+    count(p.file_id)::BIGINT AS repeated_records,
+    count(*) FILTER (WHERE r.file_id IS NOT NULL
+        AND r.own_date IS DISTINCT FROM strftime(f.business_date, '%Y-%m-%d'))::BIGINT AS other_date_records
+FROM dated_files f
+LEFT JOIN numbered_records r ON r.file_id = f.file_id
+LEFT JOIN numbered_records p ON p.file_id = f.previous_file_id AND p.content_hash = r.content_hash AND p.nth = r.nth
+GROUP BY ALL;
+-- name: missing_inventory_evidence
+SELECT m.business_date, m.sku, m.sold_qty,
+    (SELECT max(i.business_date) FROM staged_inventory i WHERE i.sku = m.sku AND i.business_date < m.business_date)
+        AS last_stocked_date,
+    (SELECT arg_max(i.system_closing_stock, i.business_date) FROM staged_inventory i
+     WHERE i.sku = m.sku AND i.business_date < m.business_date) AS last_closing_stock,
+    (SELECT min(i.business_date) FROM staged_inventory i WHERE i.sku = m.sku AND i.business_date > m.business_date)
+        AS next_stocked_date,
+    (SELECT arg_min(i.opening_stock, i.business_date) FROM staged_inventory i
+     WHERE i.sku = m.sku AND i.business_date > m.business_date) AS next_opening_stock,
+    coalesce((SELECT list_sort(list(DISTINCT i.sku)) FROM staged_sales s
+     JOIN staged_inventory i ON i.business_date = s.business_date AND lower(i.product_name) = lower(s.product_name)
+     WHERE s.status = 'Completed' AND s.sku = m.sku AND s.business_date = m.business_date), []) AS same_name_skus
+FROM reconciliation m WHERE NOT m.in_inventory;
+-- name: variance_explanations
+WITH resent AS (
+    SELECT s.business_date, s.sku, sum(s.quantity_sold)::BIGINT AS qty FROM staged_sales s
+    WHERE s.status = 'Completed' AND EXISTS (
+        SELECT 1 FROM order_lines o JOIN current_files c ON c.file_id = o.file_id
+        WHERE trim(o.order_id, $WS) = s.order_id AND trim(o.status, $WS) = 'Completed'
+          AND c.business_date < s.business_date)
+    GROUP BY ALL
+)
+SELECT r.business_date, r.sku, r.reconciliation_status, r.system_variance, coalesce(x.qty, 0)::BIGINT AS resent_qty,
+    r.system_variance - coalesce(x.qty, 0) AS unexplained_system_variance, r.warehouse_variance,
+    r.unposted_adjustment_qty, r.warehouse_variance - r.unposted_adjustment_qty AS unexplained_warehouse_variance
+FROM reconciliation r LEFT JOIN resent x ON x.business_date = r.business_date AND x.sku = r.sku
+WHERE r.reconciliation_status <> 'MATCHED';
+-- name: record_accounting
+WITH delivered AS (
+    SELECT 'sales_orders' AS source, file_id, coalesce(trim(status, $WS) = 'Completed', false) AS counted, NULL AS sku
+    FROM order_lines
+    UNION ALL SELECT 'inventory_snapshot', file_id, true, NULL FROM stock_snapshots
+    UNION ALL SELECT 'warehouse_adjustments', file_id, coalesce(trim(posted_to_erp, $WS) IN ('Yes', 'No'), false),
+        coalesce(trim(sku, $WS), '') FROM stock_adjustments
+)
+SELECT d.source, f.business_date,
+    CASE WHEN f.file_id IS NULL THEN 'UNKNOWN_FILE'
+        WHEN d.file_id NOT IN (SELECT file_id FROM current_files) THEN 'SUPERSEDED'
+        WHEN d.file_id NOT IN (SELECT file_id FROM accepted_files) THEN 'REJECTED_DAY'
+        WHEN NOT d.counted THEN 'NOT_COUNTED'
+        WHEN d.sku IS NOT NULL AND (f.business_date, d.sku) NOT IN (SELECT (business_date, sku) FROM reconciliation)
+            THEN 'OUTSIDE_UNIVERSE'
+        ELSE 'RECONCILED' END AS fate,
+    count(*)::BIGINT AS records
+FROM delivered d LEFT JOIN extract_files f ON f.file_id = d.file_id AND f.source = d.source
+GROUP BY ALL;

@@ -17,6 +17,7 @@ from stocktally.operators import by_day
 from stocktally.operators import delivery as dl
 from stocktally.operators import estimates as es
 from stocktally.operators import history as hs
+from stocktally.operators import investigations as iv
 from stocktally.operators import movement_reports as mr
 from stocktally.operators import movements as mv
 from stocktally.operators import reports as rp
@@ -500,3 +501,29 @@ def rerun_after_redelivery(spark: SparkSession, folder: str) -> DataFrame:
 def restated_results(spark: SparkSession, folder: str) -> DataFrame:
     """Results that changed after their day was first published, so figures reported since can be corrected."""
     return restated_since_first(_rerun_store(spark, folder))
+
+
+# --- investigations ----------------------------------------------------------
+
+
+def stale_extract_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Current files that repeat the records of the day before, as an old extract sent again would."""
+    return iv.stale_extract_check(_ctx(spark, folder).validated)
+
+
+def missing_inventory_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """For SKUs sold without a stock record: when they were last and next stocked, and SKUs of the same name."""
+    ctx = _ctx(spark, folder)
+    return iv.missing_inventory_evidence(ctx.rows, ctx.sales, ctx.inventory)
+
+
+def variance_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each exception's variances comes from re-sent order lines and unposted adjustments."""
+    ctx = _ctx(spark, folder)
+    return iv.variance_explanations(rp.exceptions(ctx.reconciliation), ctx.sales, ctx.validated)
+
+
+def record_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """How many delivered records reached the reconciliation, and where the others were left out."""
+    ctx = _ctx(spark, folder)
+    return iv.record_accounting(ctx.validated, ctx.rows)
