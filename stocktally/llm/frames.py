@@ -41,6 +41,21 @@ def with_stored_key(docs: DataFrame) -> tuple[DataFrame, str]:
     return materialize(docs.withColumn(key, row_key()), "keyed-rows"), key
 
 
+def with_file_key(table: DataFrame) -> tuple[DataFrame, str]:
+    """A Parquet table as read, with a stored row key that needs no copy, and the name of its column.
+
+    The key is a number for the row's file, then the row's position in it, so it
+    stays the same however Spark divides the files. Only the list of files is
+    stored and broadcast. ``table`` must come straight from ``spark.read.parquet``.
+    """
+    key, file, number = (free_name(table, name) for name in ("row_key", "file", "file_number"))
+    path = F.col("_metadata.file_path").alias(file)
+    files = table.select(path).distinct().withColumn(number, F.row_number().over(Window.orderBy(file)).cast("long"))
+    files = materialize(files, "file-numbers")
+    rows = table.select("*", path, F.col("_metadata.row_index").alias(key)).join(F.broadcast(files), file)
+    return rows.withColumn(key, F.shiftleft(number, 40) + F.col(key)).drop(file, number), key
+
+
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str, key_col: str | None = None) -> DataFrame:
     """Columns ``row``, ``id`` and ``text`` of the documents, whatever else they carry.
 

@@ -26,7 +26,7 @@ from stocktally.llm import (
     tree_bpe,
     word_runs,
 )
-from stocktally.llm.frames import read_table
+from stocktally.llm.frames import read_table, with_file_key
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +65,8 @@ def tokenizer_file(name: str) -> str:
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the words of passages of 35 words or more that stand elsewhere."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = relative_factors.without_repeated_passages(docs, window=35)
+    docs, key = with_file_key(read_table(spark, folder, "documents"))
+    found = relative_factors.without_repeated_passages(docs.select("doc_id", "text", key), window=35, key_col=key)
     return found.select(
         "doc.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )

@@ -116,19 +116,22 @@ class TextWindows:
         return hashes + self.texts.astype(np.uint64) * np.uint64(BASES[0])
 
 
-def without_repeated_passages(docs: DataFrame, window: int, text_col: str = "text") -> DataFrame:
+def without_repeated_passages(
+    docs: DataFrame, window: int, text_col: str = "text", key_col: str | None = None
+) -> DataFrame:
     """Remove every word that is in ``window`` words which also begin anywhere else.
 
     Words are separated by ASCII white space. Windows lie within one document
     and are judged on the texts as given, so every copy of a passage goes, also
     within a document. Returns ``doc``, a struct with the document's own columns,
     with ``n_words``, ``n_removed`` and ``kept_text``, the words left joined by
-    single spaces. A null text has no words, one of fewer than ``window`` words
+    single spaces. ``key_col`` may name a stored row key, which ``doc`` leaves out;
+    without one, the documents are stored again. A null text has no words, one of fewer than ``window`` words
     loses none, and repeated rows are copies of each other. An empty table gives
     an empty one.
     """
-    own = docs.columns
-    docs, key = with_stored_key(docs)
+    own = [c for c in docs.columns if c != key_col]
+    docs, key = (docs, key_col) if key_col else with_stored_key(docs)
     texts = docs.select(F.col(key).alias("row"), F.col(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
