@@ -2,7 +2,7 @@
 
 Low-quality documents go first, then exact and near duplicates, then passages
 that documents share. What is left is tokenised and packed. Each stage works on
-everything that the one before it kept.
+everything that the one before it kept, stored as a Parquet table.
 
     run(spark, folder)
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm import additive_quality, covering_simhash, digest_merge, pattern_packing, relative_factors
-from stocktally.llm.frames import keep_rows, read_table, with_stored_key
+from stocktally.llm.frames import keep_rows, read_table, with_file_key
 from stocktally.llm.jobs import tokenizer_file
 from stocktally.session import materialize
 
@@ -28,20 +28,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the greatest id."""
-    docs, key = with_stored_key(docs)
+    docs, key = with_file_key(docs)
     return keep_rows(docs, digest_merge.exact_duplicates(docs, key_col=key).where("kept"), key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by near fingerprints, keep the one with the least id."""
-    docs, key = with_stored_key(docs)
+    docs, key = with_file_key(docs)
     found = covering_simhash.near_duplicates(docs, shingle_words=3, radius=2, key_col=key)
     return keep_rows(docs, found.where("kept"), key)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 words or more that stand elsewhere; other texts keep their white space."""
-    found = relative_factors.without_repeated_passages(docs, window=35)
+    keyed, key = with_file_key(docs)
+    found = relative_factors.without_repeated_passages(keyed, window=35, key_col=key)
     changed = F.col("n_removed") > 0
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return found.select(
@@ -52,7 +53,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every document's tokens in sequences of 2,048."""
-    packed = pattern_packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048)
+    packed = pattern_packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=2048, with_ids=True)
     return packed.withColumnRenamed("id", "doc_id").drop("row")
 
 
