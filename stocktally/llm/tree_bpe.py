@@ -9,6 +9,7 @@ distinct word is merged once and remembered.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from stocktally.llm.text_batches import Remembered, text_groups
 #: Pieces of a text that the split pattern of these vocabularies never joins: a word of
 #: Latin letters before a space or punctuation, or else all up to the next white space.
 PIECE = regex.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\s.,;:!?]|$)|\s*\S+|\s+")
+#: Pieces that the split pattern leaves whole.
+LATIN_WORD = regex.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 #: Key of a pair that does not merge; greater than all others.
 NO_MERGE = 1 << 62
 
@@ -44,8 +47,12 @@ class TreeBpe:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         self.vocabulary: dict[str, int] = model["vocab"]
         pairs = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
-        #: Rank of a pair of ids, and by rank the id that the pair becomes.
-        self.ranks = {(self.vocabulary[a], self.vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
+        #: Rank of a pair of ids, written as one number, and by rank the id that the pair becomes.
+        self.base = max(self.vocabulary.values()) + 2
+        self.ranks = {
+            self.vocabulary[a] * self.base + self.vocabulary[b]: rank for rank, (a, b) in enumerate(pairs)
+        }
+        self.byte_ids = [self.vocabulary[_shown_byte(byte)] for byte in range(256)]
         self.merged = [self.vocabulary[a + b] for a, b in pairs]
         self.special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self.special, key=len, reverse=True)
@@ -64,31 +71,32 @@ class TreeBpe:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge the leftmost adjacent pair of least rank until no pair merges."""
-        n, rank_of = len(ids), self.ranks.get
+        n, rank_of, base, merged = len(ids), self.ranks.get, self.base, self.merged
         bits = n.bit_length()
         size = 1 << bits
         after, before = list(range(1, n + 1)), list(range(-1, n))
         ids.append(-1)  # pairs with nothing
         # A leaf holds the rank of the pair that begins there, then its own number.
         tree = [NO_MERGE] * (2 * size)
-        for i, pair in enumerate(zip(ids, ids[1:]), size):
-            if (rank := rank_of(pair)) is not None:
-                tree[i] = rank << bits | i - size
+        for i in range(n):
+            if (rank := rank_of(ids[i] * base + ids[i + 1])) is not None:
+                tree[size + i] = rank << bits | i
         for i in range(size - 1, 0, -1):
             left, right = tree[2 * i], tree[2 * i + 1]
             tree[i] = left if left < right else right
         while (least := tree[1]) != NO_MERGE:
             i = least & (size - 1)
             gone, previous = after[i], before[i]
-            ids[i], ids[gone] = self.merged[least >> bits], -1
+            new = ids[i] = merged[least >> bits]
+            ids[gone] = -1
             following = after[i] = after[gone]
             before[following] = i
-            for leaf, pair in (
-                (gone, None), (i, (ids[i], ids[following])), (previous, (ids[previous], ids[i]))
+            right, left = rank_of(new * base + ids[following]), rank_of(ids[previous] * base + new)
+            for at, value in (
+                (size + gone, NO_MERGE),
+                (size + i, NO_MERGE if right is None else right << bits | i),
+                (size + previous % size, NO_MERGE if left is None else left << bits | previous),
             ):
-                rank = rank_of(pair)
-                value = NO_MERGE if rank is None else rank << bits | leaf
-                at = size + leaf % size
                 while at and tree[at] != value:
                     tree[at] = value
                     other = tree[at ^ 1]
@@ -98,10 +106,13 @@ class TreeBpe:
         return [i for i in ids if i >= 0]
 
     def _encode_word(self, word: str) -> bytes:
+        if LATIN_WORD.fullmatch(word):
+            ids = self.merge([self.byte_ids[byte] for byte in word.encode()])
+            return array("I", ids).tobytes()
         vocabulary, ids = self.vocabulary, []
         for part, _ in self.split_word(word):
             ids += self.merge([vocabulary[c] for c in part])
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
