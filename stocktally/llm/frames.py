@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stocktally.session import materialize
+from stocktally.session import materialize, new_work_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,10 +35,19 @@ def with_stored_key(docs: DataFrame) -> tuple[DataFrame, str]:
 
     Spark may divide the same files otherwise when it reads them again, and then
     numbers the rows otherwise. Results that are joined back to their documents
-    in a later job need the stored key.
+    in a later job need the stored key. The table is bucketed by it, so such joins
+    move only the results, never the texts; ``spark.sql.shuffle.partitions`` sets
+    the number of buckets.
     """
-    key = free_name(docs, "row_key")
-    return materialize(docs.withColumn(key, row_key()), "keyed-rows"), key
+    key, spark = free_name(docs, "row_key"), docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, "keyed-rows")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    keyed = docs.withColumn(key, row_key()).repartition(buckets, key)  # one file for each bucket
+    keyed.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # forgets the name only: the files stay, and ``stored`` reads them
+    return stored, key
 
 
 def with_file_key(table: DataFrame) -> tuple[DataFrame, str]:

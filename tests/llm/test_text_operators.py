@@ -22,6 +22,7 @@ from stocktally.llm import (
     prefix_tokens,
     relative_factors,
 )
+from stocktally.llm.frames import with_stored_key
 
 SCHEMA = "doc_id long, text string, row_key int, start string"
 VOCABULARY = os.environ["TOKENIZER_DIR"]
@@ -116,6 +117,21 @@ def test_repeated_passages_of_any_length_go_whole(spark):
         assert (found[key]["n_lines"], found[key]["n_removed"]) == (text.count("\n") + 1, text.count("\n") + 1 - left)
 
 
+def test_closing_brackets_that_texts_share_stay(spark):
+    code = "def {0}:\n  call {0} {{\n    {0}()\n  }}\n}}"
+    notice = "Licence of the file\n{\nAll may use it\n}\n"
+    rows = [(i, text, 0, "") for i, text in enumerate([code.format("a"), notice + code.format("b"), notice + code.format("c")])]
+    found = dict(line_chunks.without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).select("id", "text").collect())
+    assert found == {0: rows[0][1], 1: rows[1][1], 2: code.format("c")}
+
+
+def test_joins_with_stored_documents_move_no_texts(spark, docs):
+    stored, key = with_stored_key(docs)
+    few = spark.range(100).withColumnRenamed("id", key).hint("merge")
+    plan = stored.join(few, key)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and stored.count() == docs.count()
+
+
 def test_prefix_counts_are_those_of_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
