@@ -77,6 +77,7 @@ class CollisionIndex:
         if least >= len(vectors):
             return
         self.needed = ceil(COLLISIONS * PROJECTIONS)
+        vectors = vectors / np.abs(vectors).max()  # squares of tiny or huge numbers leave the range of doubles
         norms = np.linalg.norm(vectors, axis=1)
         self.longest = norms.max()
         # One more component gives all vectors the same length. Nearness by distance
@@ -91,10 +92,11 @@ class CollisionIndex:
         for sets, places, cuts in zip(self.before.view(np.uint8)[:, :, :size], values, self.marked):
             sets[1:-1] = np.packbits(places < cuts[:, None], axis=1, bitorder="little")
             sets[-1] = np.packbits(np.ones(len(places), bool), bitorder="little")
-        trials = vectors[:: -(-len(vectors) // TRIALS)]
+        trials = self.vectors[:: -(-len(vectors) // TRIALS)]
         self.width = float(np.median([self._width(values, query) for query in trials])) / WIDENING
 
     def _centre(self, query: np.ndarray) -> np.ndarray:
+        query = query / np.abs(query).max()
         return query * (self.longest / np.linalg.norm(query)) @ self.directions[:-1]
 
     def _width(self, values: np.ndarray, query: np.ndarray) -> float:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from stocktally.llm.frames import free_name, number_within, row_key
+from stocktally.session import materialize
 
 
 def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
@@ -45,14 +46,41 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; texts by their first seven bytes."""
-    kind = df.schema[name].dataType
-    if isinstance(kind, NumericType):
+def _number_cuts(df: DataFrame, names: list[str], bins: int) -> dict[str, list]:
+    """Values that divide each column of numbers or times into equally filled bins."""
+    if not names:
+        return {}
+    shares = [i / bins for i in range(1, bins)]
+    cuts = df.agg(*[F.percentile_approx(_comparable(df, name), shares, 10_000) for name in names]).first()
+    return {name: sorted(set(found or [])) for name, found in zip(names, cuts, strict=True)}
+
+
+def _text_cuts(df: DataFrame, name: str, bins: int) -> list:
+    """Values that divide a column of texts into equally filled bins, by the order of whole values."""
+    value = F.col("value")
+    counts = df.select(F.col(name).alias("value")).where(value.isNotNull()).groupBy("value").agg(F.count("*").alias("n"))
+    counts = materialize(counts.repartitionByRange(value).withColumn("part", F.spark_partition_id()), "value-counts")
+    parts = counts.groupBy("part").agg(F.sum("n").alias("rows")).select(
+        "part",
+        (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"),  # over parts, not over rows
+        F.sum("rows").over(Window.partitionBy()).alias("all_rows"),
+    )
+    last = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    bin_no = F.floor((last - 1) * bins / F.col("all_rows"))
+    ends = counts.join(F.broadcast(parts), "part").select("value", bin_no.alias("bin")).groupBy("bin").agg(F.max("value"))
+    return [value for _, value in sorted(ends.collect())][:-1]
+
+
+def _is_text(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, (StringType, BinaryType))
+
+
+def _comparable(df: DataFrame, name: str) -> Column:
+    """The column as its cuts are given: texts as they are, all else as a number that sorts alike."""
+    if _is_text(df, name):
+        return F.col(name)
+    if isinstance(df.schema[name].dataType, NumericType):
         return F.col(name).cast("double")
-    if isinstance(kind, (StringType, BinaryType)):
-        start = F.substring(F.hex(F.substring(F.col(name), 1, 7)), 1, 14)
-        return F.conv(F.rpad(start, 14, "0"), 16, 10).cast("double")
     return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
 
 
@@ -64,24 +92,26 @@ def hilbert_shards(
     Adds ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 within the
     shard, along the curve), replacing columns of those names. Nulls and NaN fall
     into a column's first and last bin. Equal and repeated rows are placed one
-    by one; an empty table gives an empty one. The grid has
+    by one; an empty table gives an empty one. The rows are stored first, so leave
+    long texts out of ``df`` and join them afterwards. The grid has
     ``2 ** (bits * len(dimensions))`` cells, at most 65,536.
     """
     if bits * len(dimensions) > 16:
         raise ValueError("the grid may have 65,536 cells at most")
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    ordinals = [_ordinal(df, name) for name in dimensions]
-    limits = df.agg(*[F.percentile_approx(x, shares, 10_000) for x in ordinals]).first()
+    texts = [name for name in dimensions if _is_text(df, name)]
+    cuts = _number_cuts(df, [name for name in dimensions if name not in texts], 1 << bits)
+    cuts |= {name: _text_cuts(df, name, 1 << bits) for name in texts}
+    places = [(_comparable(df, name), cuts[name]) for name in dimensions]
 
     df = df.drop("shard", "slot")
     key, code, step = (free_name(df, name) for name in ("row_key", "cell_code", "step"))
     start, total = free_name(df, "cell_start"), free_name(df, "all_rows")
     own = df.columns
     cell = F.lit(0)
-    for ordinal, cuts in zip(ordinals, limits, strict=True):
-        bin_no = sum((F.when(ordinal > cut, 1).otherwise(0) for cut in sorted(set(cuts or []))), F.lit(0))
+    for value, ends in places:
+        bin_no = sum((F.when(value > F.lit(end), 1).otherwise(0) for end in ends), F.lit(0))
         cell = cell * (1 << bits) + bin_no
-    rows = df.withColumn(key, row_key()).withColumn(code, cell)
+    rows = materialize(df.select("*", row_key().alias(key), cell.alias(code)), "curve-cells")
 
     curve = " ".join(
         str(hilbert_index(c, bits)) for c in itertools.product(range(1 << bits), repeat=len(dimensions))

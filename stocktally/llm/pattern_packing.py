@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stocktally.llm.frames import free_name, keyed_texts, number_within
+from stocktally.llm.frames import free_name, keyed_texts, number_within, row_key
 from stocktally.llm.text_batches import Remembered, text_groups
 from stocktally.session import materialize
 
@@ -181,10 +181,14 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     """Add ``sequence_id`` and ``offset``, the place in it, to rows with a token length.
 
     Lengths must lie between 1 and ``capacity``. Documents in a sequence follow
-    one another without gaps. ``pieces`` should be a stored table. The plan is
-    bounded by ``capacity``, whatever the number of rows. An empty table gives
+    one another without gaps. The pieces are stored first, each with a key, so they
+    keep their places when executors are lost. The plan is bounded by ``capacity``, whatever the number of rows. An empty table gives
     an empty one.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    own, schema = pieces.columns, pieces.schema
+    key, rank = free_name(pieces, "piece_key"), free_name(pieces, "length_rank")
+    pieces = materialize(pieces.withColumn(key, row_key()), "token-pieces")
     histogram = dict(pieces.groupBy(F.col(length_col).cast("int")).count().collect())
     first_rank = np.zeros(capacity + 2, np.int64)
     for length, count in histogram.items():
@@ -200,12 +204,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
         sequences += group.sequences
     begins, first_sequence, times, offsets = np.array(sorted(slots), np.int64).reshape(-1, 4).T
 
-    pieces = pieces.drop("sequence_id", "offset")
-    own = pieces.columns
-    key, rank = free_name(pieces, "piece_key"), free_name(pieces, "length_rank")
-    ranked = number_within(
-        pieces.withColumn(key, F.monotonically_increasing_id()), length_col, key, rank
-    ).drop(key)
+    ranked = number_within(pieces, length_col, key, rank).drop(key)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,8 +218,8 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
                 [*own, "sequence_id", "offset"],
             )
 
-    schema = StructType(pieces.schema.fields).add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema)
+    placed = StructType(schema.fields).add("sequence_id", "long").add("offset", "long")
+    return ranked.mapInArrow(place, placed)
 
 
 def pack_documents(
@@ -228,4 +227,4 @@ def pack_documents(
 ) -> DataFrame:
     """Token pieces of the documents (see ``token_pieces``) with their place in a sequence."""
     pieces = token_pieces(docs, tokenizer_path, capacity, with_ids=with_ids, **columns)
-    return pack(materialize(pieces, "token-pieces"), capacity)
+    return pack(pieces, capacity)

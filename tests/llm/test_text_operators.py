@@ -62,6 +62,13 @@ def test_shards_have_equal_counts_and_gapless_slots(docs, nothing):
     assert hilbert_shards.hilbert_shards(nothing, ["text", "doc_id"]).count() == 0
 
 
+def test_texts_with_a_common_start_fall_into_different_shards(spark):
+    rows = [(i, f"https://example.org/{i % 8}", 0, None) for i in range(400)]
+    found = hilbert_shards.hilbert_shards(spark.createDataFrame(rows, SCHEMA), ["text"], shards=8, bits=3)
+    held = found.groupBy("shard").agg(F.collect_set("text").alias("texts")).collect()
+    assert len(held) == 8 and all(len(r["texts"]) == 1 for r in held)
+
+
 def test_exact_duplicates_keep_the_greatest_id(docs, nothing):
     rows = digest_merge.exact_duplicates(docs).collect()
     texts = [((r["doc_id"]), r["text"] or "") for r in docs.collect()]
@@ -237,6 +244,17 @@ def test_nearest_vectors_are_found(spark):
     assert collision_search.nearest(table.limit(0), table.limit(0), 10).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e-200, 1e200])
+def test_tiny_and_huge_vectors_find_their_neighbours(size):
+    vectors = np.random.default_rng(5).standard_normal((2000, 8))
+    index = collision_search.CollisionIndex(np.concatenate([vectors * size, vectors[:2] * 1e-150 * size]), 200)
+    hits = 0
+    for query in vectors[:50]:
+        nearest = np.argsort(-(vectors @ query))[:10]
+        hits += len(set(nearest.tolist()) & set(index.candidates(query * size).tolist()))
+    assert hits >= 450
+
+
 def test_one_long_vector_does_not_hide_the_neighbours_of_others(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((40, 32))[np.arange(4000) % 40] + 0.3 * rng.standard_normal((4000, 32))
