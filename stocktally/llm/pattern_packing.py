@@ -21,11 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from stocktally.llm.frames import free_name, keyed_texts, number_within, row_key
+from stocktally.llm.frames import keyed_texts, number_within, with_stored_key
 from stocktally.llm.text_batches import Remembered, text_groups
-from stocktally.session import materialize
 
 #: Patterns that are kept after the first fit, and the steps of a fit.
 PATTERNS, STEPS = 8_192, 200
@@ -182,14 +180,13 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
 
     Lengths must lie between 1 and ``capacity``. Documents in a sequence follow
     one another without gaps. The pieces are stored first, each with a key, so they
-    keep their places when executors are lost. The plan is bounded by ``capacity``, whatever the number of rows. An empty table gives
-    an empty one.
+    keep their places when executors are lost. Only keys and lengths are placed;
+    token ids stay where they are stored. The plan is bounded by ``capacity``,
+    whatever the number of rows. An empty table gives an empty one.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    own, schema = pieces.columns, pieces.schema
-    key, rank = free_name(pieces, "piece_key"), free_name(pieces, "length_rank")
-    pieces = materialize(pieces.withColumn(key, row_key()), "token-pieces")
-    histogram = dict(pieces.groupBy(F.col(length_col).cast("int")).count().collect())
+    pieces, key = with_stored_key(pieces.drop("sequence_id", "offset"))
+    lengths = pieces.select(F.col(key).alias("key"), F.col(length_col).alias("length"))
+    histogram = dict(lengths.groupBy(F.col("length").cast("int")).count().collect())
     first_rank = np.zeros(capacity + 2, np.int64)
     for length, count in histogram.items():
         first_rank[length + 1] = count
@@ -204,22 +201,20 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
         sequences += group.sequences
     begins, first_sequence, times, offsets = np.array(sorted(slots), np.int64).reshape(-1, 4).T
 
-    ranked = number_within(pieces, length_col, key, rank).drop(key)
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length = batch.column(length_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            number = first_rank[length] + batch.column(rank).to_numpy(zero_copy_only=False)
+            length = batch.column("length").to_numpy().astype(np.int64)
+            number = first_rank[length] + batch.column("rank").to_numpy()
             slot = np.searchsorted(begins, number, "right") - 1
             sequence, turn = np.divmod(number - begins[slot], times[slot])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in own),
-                 pa.array(first_sequence[slot] + sequence), pa.array(offsets[slot] + turn * length)],
-                [*own, "sequence_id", "offset"],
+                [batch.column("key"), pa.array(first_sequence[slot] + sequence), pa.array(offsets[slot] + turn * length)],
+                ["key", "sequence_id", "offset"],
             )
 
-    placed = StructType(schema.fields).add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, placed)
+    ranked = number_within(lengths, "length", "key", "rank").select("key", "length", "rank")
+    places = ranked.mapInArrow(place, "key long, sequence_id long, offset long")
+    return pieces.join(places.withColumnRenamed("key", key), key).drop(key)
 
 
 def pack_documents(
