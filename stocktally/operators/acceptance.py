@@ -24,6 +24,9 @@ from stocktally.operators.validation import extract_violations, file_table
 from stocktally.session import materialize as materialize_table
 from stocktally.sources.landing import Landing
 
+#: The rule that a record breaks whose key is also in another current file of its source and day.
+KEY_IN_SEVERAL_FILES = "key_in_several_files"
+
 
 def missing_sources(files: DataFrame) -> DataFrame:
     """Per business date: how many (feed, source) extracts are missing and which sources.
@@ -152,7 +155,7 @@ def rejection_reasons(validated: Validated) -> DataFrame:
         )
         parts.append(
             keyed.join(shared, ["business_date", "record_key"], "left_semi")
-            .withColumn("rule", F.lit("key_in_several_files"))
+            .withColumn("rule", F.lit(KEY_IN_SEVERAL_FILES))
             .withColumn("column_name", F.lit(e.key))
             .select(parts[0].columns)
         )

@@ -1,6 +1,6 @@
-"""Per-day ranking and top-k without putting a whole day into one task.
+"""Per-day ranking, top-k and running totals without putting a whole group into one task.
 
-A window partitioned by day alone sends every row of a day to one task. Two
+A window partitioned by day alone sends every row of a day to one task. The
 distributed alternatives:
 
 * ``ranked_within_day``: range-partition all rows by (day, sort keys), number
@@ -9,6 +9,8 @@ distributed alternatives:
   one row per (partition, day), which is tiny, and is broadcast.
 * ``top_k_within_day``: keep the top k per (day, hash bucket of the tie-break
   key) first, then the top k per day among those few rows.
+* ``running_total``: range-partition by group and order, so a large group spans
+  several partitions, and add the totals of its earlier partitions.
 """
 
 from __future__ import annotations
@@ -67,3 +69,21 @@ def top_k_within_day(
     )
     final = Window.partitionBy("business_date").orderBy(*order)
     return candidates.withColumn(name, F.row_number().over(final)).where(F.col(name) <= k)
+
+
+def running_total(df: DataFrame, keys: list[str], order: str, value: str, name: str) -> DataFrame:
+    """``df`` plus ``name``: the sum of ``value`` up to and including each row of its group.
+
+    Groups are given by ``keys``; ``order`` must be unique within one. The ranges
+    are written once to the shared checkpoint folder, so the totals before each
+    range and those within it come from the very same partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.repartitionByRange(n, *keys, order).withColumn("_part", F.spark_partition_id())
+    ranges = materialize(ranges, "running-total")
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_part", *keys).agg(F.sum(value).alias("_sum"))
+    before = totals.select("_part", *keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumn(name, F.sum(value).over(within)).join(before, ["_part", *keys])
+    return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")

@@ -443,3 +443,110 @@ SELECT d.source, f.business_date,
     count(*)::BIGINT AS records
 FROM delivered d LEFT JOIN extract_files f ON f.file_id = d.file_id AND f.source = d.source
 GROUP BY ALL;
+-- name: unfilled_order_lines
+WITH short_days AS (
+    SELECT r.business_date, r.sku, greatest(0, r.opening_stock + r.received_qty + r.posted_adjustment_qty
+        - (SELECT ifnull(sum(least(s.quantity_sold, 0)), 0) FROM staged_sales s
+           WHERE s.business_date = r.business_date AND s.sku = r.sku AND s.status = 'Completed')) AS stock
+    FROM reconciliation r WHERE r.reconciliation_status = 'OVERSELL_RISK'
+),
+queue AS (
+    SELECT s.*, d.stock, ifnull(sum(s.quantity_sold) OVER (PARTITION BY s.business_date, s.sku ORDER BY s.order_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS taken_before
+    FROM staged_sales s JOIN short_days d ON d.business_date = s.business_date AND d.sku = s.sku
+    WHERE s.status = 'Completed' AND s.quantity_sold > 0
+)
+SELECT business_date, order_id, sku, channel, quantity_sold,
+    (quantity_sold - least(quantity_sold, greatest(stock - taken_before, 0)))::BIGINT AS short_qty
+FROM queue WHERE stock - taken_before < quantity_sold;
+-- name: feed_sku_overlap
+WITH delivered AS (
+    SELECT a.business_date, a.feed, trim(o.sku, $WS) AS sku, CAST(trim(o.quantity_sold, $WS) AS BIGINT) AS units, 'sold' AS kind
+    FROM order_lines o JOIN accepted_files a ON a.file_id = o.file_id WHERE trim(o.status, $WS) = 'Completed'
+    UNION ALL
+    SELECT a.business_date, a.feed, trim(s.sku, $WS), 0, 'stocked'
+    FROM stock_snapshots s JOIN accepted_files a ON a.file_id = s.file_id
+),
+holders AS (
+    SELECT *, max(feed) FILTER (kind = 'stocked') OVER (PARTITION BY business_date, sku) AS holder FROM delivered
+)
+SELECT business_date, sku, ifnull(list_sort(list(DISTINCT feed) FILTER (kind = 'sold')), []) AS selling_feeds,
+    any_value(holder) AS stocking_feed, sum(units)::BIGINT AS sold_qty,
+    ifnull(sum(units) FILTER (feed IS DISTINCT FROM holder), 0)::BIGINT AS sold_elsewhere_qty
+FROM holders GROUP BY business_date, sku HAVING count(DISTINCT feed) > 1;
+-- name: month_end_close
+WITH stock_days AS (
+    SELECT *, ifnull(opening_stock - lag(system_closing_stock) OVER (PARTITION BY sku ORDER BY business_date), 0) AS gap
+    FROM reconciliation WHERE in_inventory
+),
+months AS (
+    SELECT date_trunc('month', business_date)::DATE AS month_start, sku, sum(sales_value)::DECIMAL(38, 2) AS sales_value,
+        ifnull(sum(sold_qty) FILTER (NOT in_inventory), 0)::BIGINT AS unstocked_sold_qty
+    FROM reconciliation GROUP BY ALL
+)
+SELECT m.month_start, m.sku,
+    coalesce((SELECT arg_max(d.system_closing_stock, d.business_date) FROM stock_days d
+              WHERE d.sku = m.sku AND d.business_date < m.month_start),
+             arg_min(s.opening_stock, s.business_date), 0)::BIGINT AS opening_stock,
+    ifnull(sum(s.received_qty), 0)::BIGINT AS received_qty, ifnull(sum(s.sold_qty), 0)::BIGINT AS sold_qty,
+    ifnull(sum(s.posted_adjustment_qty), 0)::BIGINT AS posted_adjustment_qty,
+    ifnull(sum(s.gap), 0)::BIGINT AS carryover_gap, ifnull(sum(s.system_variance), 0)::BIGINT AS system_variance,
+    ifnull((SELECT arg_max(d.system_closing_stock, d.business_date) FROM stock_days d
+            WHERE d.sku = m.sku AND d.business_date < m.month_start + INTERVAL 1 MONTH), 0)::BIGINT AS system_closing_stock,
+    ifnull((SELECT arg_max(d.warehouse_count, d.business_date) FROM stock_days d
+            WHERE d.sku = m.sku AND d.business_date < m.month_start + INTERVAL 1 MONTH), 0)::BIGINT AS warehouse_count,
+    m.unstocked_sold_qty, m.sales_value
+FROM months m LEFT JOIN stock_days s ON s.sku = m.sku AND date_trunc('month', s.business_date) = m.month_start
+GROUP BY m.month_start, m.sku, m.unstocked_sold_qty, m.sales_value;
+-- name: provisional_reconciliation
+WITH sound_feeds AS (
+    SELECT c.business_date, c.feed FROM current_files c
+    JOIN day_decisions d ON d.business_date = c.business_date AND d.violation_count > 0
+    GROUP BY ALL HAVING count(DISTINCT c.source) = 3 AND bool_and(c.header_ok)
+),
+usable_files AS (
+    SELECT c.* FROM current_files c JOIN sound_feeds f ON f.business_date = c.business_date AND f.feed = c.feed
+),
+held_back AS (
+    SELECT v.file_id, v.record_no FROM all_violations v JOIN usable_files u ON u.file_id = v.file_id
+    UNION
+    SELECT k.file_id, k.record_no FROM record_keys k JOIN usable_files u ON u.file_id = k.file_id
+    JOIN cross_file_records x ON x.business_date = u.business_date AND x.source = u.source
+        AND x.record_key = k.record_key AND x.files > 1
+),
+dated_sales AS (
+    SELECT u.business_date, trim(o.sku, $WS) AS sku, trim(o.product_name, $WS) AS product_name,
+        try_cast(trim(o.quantity_sold, $WS) AS BIGINT) AS quantity_sold,
+        try_cast(trim(o.unit_price, $WS) AS DECIMAL(18, 6)) AS unit_price, trim(o.status, $WS) AS status
+    FROM order_lines o JOIN usable_files u ON u.file_id = o.file_id
+    WHERE NOT EXISTS (SELECT 1 FROM held_back h WHERE h.file_id = o.file_id AND h.record_no = o.record_no)
+),
+dated_inventory AS (
+    SELECT u.business_date, trim(s.sku, $WS) AS sku, trim(s.product_name, $WS) AS product_name,
+        try_cast(trim(s.opening_stock, $WS) AS BIGINT) AS opening_stock,
+        try_cast(trim(s.received_qty, $WS) AS BIGINT) AS received_qty,
+        try_cast(trim(s.system_closing_stock, $WS) AS BIGINT) AS system_closing_stock,
+        try_cast(trim(s.warehouse_count, $WS) AS BIGINT) AS warehouse_count
+    FROM stock_snapshots s JOIN usable_files u ON u.file_id = s.file_id
+    WHERE NOT EXISTS (SELECT 1 FROM held_back h WHERE h.file_id = s.file_id AND h.record_no = s.record_no)
+),
+dated_adjustments AS (
+    SELECT u.business_date, trim(j.adjustment_id, $WS) AS adjustment_id, trim(j.sku, $WS) AS sku,
+        try_cast(trim(j.adjustment_qty, $WS) AS BIGINT) AS adjustment_qty,
+        trim(j.reason, $WS) AS reason, trim(j.posted_to_erp, $WS) AS posted_to_erp
+    FROM stock_adjustments j JOIN usable_files u ON u.file_id = j.file_id
+    WHERE NOT EXISTS (SELECT 1 FROM held_back h WHERE h.file_id = j.file_id AND h.record_no = j.record_no)
+),
+$DATED,
+held_back_skus AS (
+    SELECT u.business_date, r.sku, count(*) AS n FROM held_back h JOIN usable_files u ON u.file_id = h.file_id
+    JOIN (SELECT file_id, record_no, trim(sku, $WS) AS sku FROM order_lines
+          UNION ALL SELECT file_id, record_no, trim(sku, $WS) FROM stock_snapshots
+          UNION ALL SELECT file_id, record_no, trim(sku, $WS) FROM stock_adjustments) r
+        ON r.file_id = h.file_id AND r.record_no = h.record_no
+    GROUP BY ALL
+)
+SELECT d.business_date, d.sku, product_name, opening_stock, received_qty, sold_qty, posted_adjustment_qty,
+    system_closing_stock, warehouse_count, sales_value, unposted_adjustment_qty, unposted_reasons,
+    expected_closing_stock, system_variance, warehouse_variance, reconciliation_status, ifnull(h.n, 0)::BIGINT AS quarantined_records
+FROM dated_reconciliation d LEFT JOIN held_back_skus h ON h.business_date = d.business_date AND h.sku = d.sku;

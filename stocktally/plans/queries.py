@@ -27,6 +27,8 @@ from stocktally.operators.linking import connected_sku_groups, name_links
 from stocktally.operators.staging import current_stripped, staged, staged_schema
 from stocktally.plans.context import Reconciliation
 from stocktally.plans.daily_run import STEPS, run_daily, run_log
+from stocktally.plans.month_end import close_months, read_statements
+from stocktally.plans.provisional import publish_provisional, read_provisional
 from stocktally.plans.redelivery import arrivals_store, read_published, rerun_arrivals
 from stocktally.plans.redelivery import restated_results as restated_since_first
 from stocktally.plans.history_tables import (
@@ -527,3 +529,38 @@ def record_accounting(spark: SparkSession, folder: str) -> DataFrame:
     """How many delivered records reached the reconciliation, and where the others were left out."""
     ctx = _ctx(spark, folder)
     return iv.record_accounting(ctx.validated, ctx.rows)
+
+
+def unfilled_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that available stock does not cover on oversold days, so the right orders are held."""
+    ctx = _ctx(spark, folder)
+    return iv.unfilled_order_lines(ctx.rows, ctx.sales)
+
+
+def cross_code_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Exceptions of one product's SKU codes taken together, to correct a code instead of the stock."""
+    ctx = _ctx(spark, folder)
+    return iv.cross_code_offsets(ctx.rows, connected_sku_groups(spark, name_links(ctx.sales, ctx.inventory)))
+
+
+def feed_sku_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs that several feeds share on one day, and which of them stocks each."""
+    v = _ctx(spark, folder).validated
+    return iv.feed_sku_overlap(staged(v, SALES, lineage=True), staged(v, INVENTORY, lineage=True))
+
+
+# --- month end and rejected days ---------------------------------------------
+
+
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close every calendar month: one CSV statement per month, read back, with a row for each SKU."""
+    ctx, statements = _ctx(spark, folder), new_work_dir(spark, "month-end")
+    close_months(DayStore(spark, statements), ctx.rows, ctx.days)
+    return read_statements(spark, statements)
+
+
+def provisional_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile rejected days from their sound records; the others go to quarantine."""
+    provisional = new_work_dir(spark, "provisional")
+    publish_provisional(_ctx(spark, folder).validated, DayStore(spark, provisional))
+    return read_provisional(spark, provisional)

@@ -107,8 +107,10 @@ class DayStore:
         entries = days.withColumn("run", F.lit(run)).select(*names)
         entries.repartition(1).write.mode("append").parquet(f"{self.root}/published")
 
-    def read(self, table: str, schema: str, log: DataFrame | None = None) -> DataFrame:
-        """The current rows of a Parquet table, or those of the last runs in the part of the log given.
+    def read(
+        self, table: str, schema: str, log: DataFrame | None = None, fmt: str = "parquet", **options: str
+    ) -> DataFrame:
+        """The current rows of a table, or those of the last runs in the part of the log given.
 
         The days and their runs (one pair per calendar day) become a filter on
         the partition columns, so no other run's files are scanned.
@@ -118,5 +120,5 @@ class DayStore:
             return self.spark.createDataFrame([], schema)
         place = F.concat("run", F.lit("/"), F.col("business_date").cast("string"))
         path = f"{self.root}/{table}"
-        rows = self.spark.read.schema(f"{schema}, run string").parquet(path)
+        rows = self.spark.read.schema(f"{schema}, run string").format(fmt).options(**options).load(path)
         return rows.where(place.isin(current)).select(*_field_names(schema))
