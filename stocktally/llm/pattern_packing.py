@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stocktally.llm.frames import keyed_texts, number_within, with_stored_key
-from stocktally.llm.text_batches import Remembered, text_groups
+from stocktally.llm.text_batches import REMEMBERED_BYTES, Remembered, text_groups
 
 #: Patterns that are kept after the first fit, and the steps of a fit.
 PATTERNS, STEPS = 8_192, 200
@@ -47,7 +47,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words, self.letters = Remembered(self._word), Remembered(self._letters)
+        half = REMEMBERED_BYTES // 2
+        self.words, self.letters = Remembered(self._word, half), Remembered(self._letters, half)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
