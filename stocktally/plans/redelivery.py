@@ -138,7 +138,8 @@ def cross_file_deltas(arrived: DataFrame, counts: dict[str, DataFrame]) -> DataF
 def arrival_steps(landing: Landing, cutoff: Column | None = None) -> DataFrame:
     """The numbered arrivals with ``accepted``, whether the day's rerun on that arrival is."""
     counts = all_key_counts(landing)
-    arrived = arrivals(file_table(landing, counts), cutoff)
+    # Which keys several files hold depends on the arrival, so the deltas count them.
+    arrived = arrivals(file_table(landing, counts, across_files=False), cutoff)
     deltas = cross_file_deltas(arrived, counts)
     by_day = Window.partitionBy("business_date").orderBy("k")
     steps = arrived.join(deltas, ["business_date", "k"], "left").withColumn(
