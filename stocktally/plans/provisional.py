@@ -20,7 +20,7 @@ from stocktally.contracts import ADJUSTMENTS, DUPLICATE_KEY, EXTRACTS, INVENTORY
 from stocktally.functions.text import is_blank, strip
 from stocktally.operators.acceptance import KEY_IN_SEVERAL_FILES, Validated
 from stocktally.operators.reconcile import RECONCILIATION_SCHEMA, reconcile_rows, reconciliation_columns
-from stocktally.operators.staging import typed_value
+from stocktally.operators.staging import typed_records
 from stocktally.operators.validation import value_problems
 from stocktally.sinks.tables import DayStore, overwrite_days, read_days
 
@@ -84,10 +84,7 @@ def publish_provisional(validated: Validated, store: DayStore) -> None:
     ]
     overwrite_days(reduce(DataFrame.unionByName, quarantined), store.path("quarantine", run))
 
-    sound = {
-        e: rows.where(F.size("broken") == 0).select("business_date", *[typed_value(e, c) for c in e.columns])
-        for e, rows in checked.items()
-    }
+    sound = {e: typed_records(rows.where(F.size("broken") == 0), e) for e, rows in checked.items()}
     held_back = (
         read_days(spark, store.path("quarantine", run), QUARANTINE_SCHEMA)
         .groupBy("business_date", "sku")
