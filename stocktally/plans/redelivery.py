@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from stocktally.contracts import ADJUSTMENTS, EXTRACTS, INVENTORY, SALES
 from stocktally.operators.reconcile import RECONCILIATION_SCHEMA, reconcile_rows, reconciliation_columns
 from stocktally.operators.staging import stage_records
-from stocktally.operators.validation import all_key_counts, file_table
+from stocktally.operators.validation import file_table, key_counts, repeated_key_records
 from stocktally.plans.daily_run import DAYS_PER_BATCH, changed_days
 from stocktally.session import materialize
 from stocktally.sinks.tables import DayStore, overwrite_days
@@ -95,10 +95,8 @@ def cross_file_deltas(arrived: DataFrame, counts: dict[str, DataFrame]) -> DataF
     shared = changes.join(feeds.where(F.col("_feeds") > 1), ["business_date", "source"], "left_semi")
     parts = []
     for source, per_key in counts.items():
-        keyed = per_key.where(F.col("record_key").isNotNull() & (F.col("record_key") != "")).join(
-            shared.where(F.col("source") == source).select("file_id", "business_date", "source", "k", "end_k"),
-            "file_id",
-        )
+        of_source = shared.where(F.col("source") == source).select("file_id", "business_date", "source", "k", "end_k")
+        keyed = per_key.join(F.broadcast(of_source), "file_id")  # a row per file
         events = keyed.select(
             "business_date",
             "source",
@@ -137,10 +135,10 @@ def cross_file_deltas(arrived: DataFrame, counts: dict[str, DataFrame]) -> DataF
 
 def arrival_steps(landing: Landing, cutoff: Column | None = None) -> DataFrame:
     """The numbered arrivals with ``accepted``, whether the day's rerun on that arrival is."""
-    counts = all_key_counts(landing)
+    repeats = repeated_key_records(landing)
     # Which keys several files hold depends on the arrival, so the deltas count them.
-    arrived = arrivals(file_table(landing, counts, across_files=False), cutoff)
-    deltas = cross_file_deltas(arrived, counts)
+    arrived = arrivals(file_table(landing, repeats, across_files=False), cutoff)
+    deltas = cross_file_deltas(arrived, {source: key_counts(keyed) for source, keyed in repeats.items()})
     by_day = Window.partitionBy("business_date").orderBy("k")
     steps = arrived.join(deltas, ["business_date", "k"], "left").withColumn(
         "_delta",

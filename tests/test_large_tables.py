@@ -7,6 +7,7 @@ import datetime as dt
 from builders import DAY, File, landing, sale, stock
 from stocktally.functions.text import parse_decimal, parse_integer
 from stocktally.operators.reports import weekly_status_rollup
+from stocktally.operators.validation import file_table, repeated_key_records
 from stocktally.sources.landing import id_ranges
 
 
@@ -63,3 +64,21 @@ def test_weekly_rollup_folds_skus_before_it_repeats_rows(spark):
     }
     plan = weekly._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [" in plan[plan.rindex("Expand ["):]
+
+
+def test_only_keys_that_may_repeat_are_counted_and_compared(spark):
+    def sales(ids, **file):
+        return File("sales_orders", [sale(i, "S1", 1, "1.00") for i in ids], **file)
+
+    landed = landing(spark, [
+        sales(["SO-1", "SO-2", "SO-3", " SO-3"], file_id=1),
+        sales(["SO-1", "SO-2", "SO-3"], file_id=2, revision=2),
+        sales(["SO-2", "SO-4", ""], file_id=3, feed="fd001"),
+        sales(["SO-1", "SO-4"], file_id=4, business_date=DAY + dt.timedelta(days=1)),
+    ])
+    repeats = repeated_key_records(landed)
+    found = {(r["file_id"], r["record_no"], r["record_key"]) for r in repeats["sales_orders"].collect()}
+    assert found == {(1, 3, "SO-2"), (2, 3, "SO-2"), (3, 2, "SO-2"), (1, 4, "SO-3"), (1, 5, "SO-3"), (2, 4, "SO-3")}
+    files = file_table(landed, repeats).orderBy("file_id").collect()
+    got = [(r["records"], r["violations"], r["cross_file_duplicates"]) for r in files]
+    assert got == [(4, 2, 0), (3, 0, 1), (3, 1, 1), (2, 0, 0)]
