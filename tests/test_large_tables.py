@@ -31,6 +31,10 @@ def test_ranges_hold_all_ids_and_part_at_the_widest_gaps():
     assert id_ranges([]) == []
 
 
+def test_ids_that_follow_each_other_share_a_range():
+    assert id_ranges([3, 1, 2, 10, 11]) == [(1, 3), (10, 11)]
+
+
 def test_only_plain_numbers_are_taken(spark):
     whole = {"5": 5, "+5": 5, "-05": -5, "": None, "5.0": None, "1e2": None, "\x005": None, "٣": None, "1٣1": None, "9" * 19: None}
     got = spark.createDataFrame([(t,) for t in whole], "t string").select("t", parse_integer("t").alias("n")).collect()
