@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from builders import DAY, File, landing, sale, stock
+from stocktally.contracts import SALES
 from stocktally.functions.text import parse_decimal, parse_integer
 from stocktally.operators.reports import weekly_status_rollup
-from stocktally.operators.validation import file_table, repeated_key_records
+from stocktally.operators.validation import file_table, repeated_key_records, value_stats
 from stocktally.sources.landing import id_ranges
 
 
@@ -35,6 +36,14 @@ def test_ids_that_follow_each_other_share_a_range():
     assert id_ranges([3, 1, 2, 10, 11]) == [(1, 3), (10, 11)]
 
 
+def test_bad_values_are_summed_column_by_column(spark):
+    landed = landing(spark, [File("sales_orders", [sale("SO-1", " ", "x", "1.00"), sale("", "S1", 1, "")], DAY, file_id=1)])
+    stats = value_stats(landed.order_lines, SALES)
+    assert [tuple(r) for r in stats.collect()] == [(1, 2, 4)]
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sum(") == len(SALES.columns)
+
+
 def test_only_plain_numbers_are_taken(spark):
     whole = {"5": 5, "+5": 5, "-05": -5, "": None, "5.0": None, "1e2": None, "\x005": None, "٣": None, "1٣1": None, "9" * 19: None}
     got = spark.createDataFrame([(t,) for t in whole], "t string").select("t", parse_integer("t").alias("n")).collect()
