@@ -162,6 +162,18 @@ def test_restart_after_a_step_matches_an_uninterrupted_run(spark, out_dir, unint
     assert (_logs(run_daily(spark, land, out_dir)), _published(spark, out_dir)) == uninterrupted
 
 
+def test_restart_goes_on_after_the_last_finished_step(spark, out_dir, monkeypatch):
+    land = landing(spark, _files())
+    run_daily(spark, land, out_dir, stop_after="reconciliation")
+    written = []
+    write = daily_run.overwrite_days
+    monkeypatch.setattr(daily_run, "overwrite_days", lambda df, path, **o: (written.append(path), write(df, path, **o)))
+    monkeypatch.setattr(daily_run, "file_table", None)
+    run_daily(spark, land, out_dir)
+    assert written == []
+    assert {day for _, day in _published(spark, out_dir)} == {str(D1), str(D2)}
+
+
 def test_days_finished_before_a_failure_are_not_repeated(spark, out_dir, monkeypatch):
     land = landing(spark, _files())
     write = daily_run.write_summary_csv
