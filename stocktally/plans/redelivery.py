@@ -137,7 +137,9 @@ def arrival_steps(landing: Landing, cutoff: Column | None = None) -> DataFrame:
     """The numbered arrivals with ``accepted``, whether the day's rerun on that arrival is."""
     repeats = repeated_key_records(landing)
     # Which keys several files hold depends on the arrival, so the deltas count them.
-    arrived = arrivals(file_table(landing, repeats, across_files=False), cutoff)
+    # Both the arrivals and the deltas start from the file table: written once, it reads the records once.
+    files = materialize(file_table(landing, repeats, across_files=False), "file-checks")
+    arrived = arrivals(files, cutoff)
     deltas = cross_file_deltas(arrived, {source: key_counts(keyed) for source, keyed in repeats.items()})
     by_day = Window.partitionBy("business_date").orderBy("k")
     steps = arrived.join(deltas, ["business_date", "k"], "left").withColumn(
