@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import adjustment, day_files, landing, sale, stock
+from stocktally.plans import daily_run
 from stocktally.plans.redelivery import arrival_steps
 
 
@@ -11,3 +12,18 @@ def test_arrivals_start_from_the_written_file_table(spark):
     steps = arrival_steps(landing(spark, files))
     assert "quantity_sold" not in steps._jdf.queryExecution().executedPlan().toString()
     assert [r["accepted"] for r in steps.orderBy("k").collect()] == [False, False, True]
+
+
+def test_reports_and_log_start_from_the_status_summary(spark, out_dir, monkeypatch):
+    read = []
+    lines = daily_run.report_lines
+    monkeypatch.setattr(
+        daily_run,
+        "report_lines",
+        lambda log, summary: (read.extend([*log.inputFiles(), *summary.inputFiles()]), lines(log, summary))[1],
+    )
+    files = day_files([sale("SO-1", "S1", 4, "2.50")], [stock("S1", 9, 0, 4, 4), stock("S2", 1, 0, 1, 1)], [adjustment("A-1", "S1", -1)])
+    (day,) = daily_run.run_daily(spark, landing(spark, files), out_dir).collect()
+    assert (day["skus_reconciled"], day["exceptions_found"], str(day["total_sales_value"])) == (2, 0, "10.00")
+    assert any("/status_summary/" in f for f in read)
+    assert not any("/reconciliation/" in f for f in read)
