@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from builders import DAY, File, landing, sale, stock
 from stocktally.contracts import SALES
 from stocktally.functions.text import parse_decimal, parse_integer
 from stocktally.operators.reports import weekly_status_rollup
-from stocktally.operators.validation import file_table, repeated_key_records, value_stats
+from stocktally.operators.validation import file_table, landing_of_same_days, repeated_key_records, value_stats
 from stocktally.sources.landing import id_ranges
 
 
@@ -95,3 +97,20 @@ def test_only_keys_that_may_repeat_are_counted_and_compared(spark):
     files = file_table(landed, repeats).orderBy("file_id").collect()
     got = [(r["records"], r["violations"], r["cross_file_duplicates"]) for r in files]
     assert got == [(4, 2, 0), (3, 0, 1), (3, 1, 1), (2, 0, 0)]
+
+
+def test_only_days_with_repeated_keys_are_read_again(spark):
+    def sales(file_id, day, *ids):
+        return File("sales_orders", [sale(i, "S1", 1, "1.00") for i in ids], DAY + dt.timedelta(days=day), file_id=file_id)
+
+    landed = landing(spark, [sales(1, 0, "SO-1"), sales(2, 1, "SO-1", "SO-1"), sales(3, 2, "SO-2"), sales(4, 3, "SO-3", "SO-3")])
+    no_date = F.when(F.col("file_id") < 4, F.col("business_date")).alias("business_date")
+    landed = landed.with_files(landed.files.select(*[no_date if c == "business_date" else c for c in landed.files.columns]))
+    ids = spark.createDataFrame([(2,), (2,), (4,)], "file_id bigint")
+    again = landing_of_same_days(landed, ids)
+    assert sorted(r["file_id"] for r in again.order_lines.collect()) == [2, 2, 4, 4]
+    # The records of a file without a date are found as well.
+    repeats = repeated_key_records(landed)["sales_orders"]
+    assert sorted(r["file_id"] for r in repeats.collect()) == [2, 2, 4, 4]
+    sound = landing(spark, [sales(1, 0, "SO-1"), sales(2, 1, "SO-1")])
+    assert repeated_key_records(sound)["sales_orders"].count() == 0
